@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import reports
+from stockroom.plans import activity, reports, stock
 from stockroom.sources.tables import load_state
 
 # Defaults for the parameterised lookups: the store's built-in admin login and
@@ -44,3 +44,95 @@ def shipments_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_history_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shipment_history_report(load_state(spark, folder))
+
+
+def daily_dispatch_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_dispatch_volume(load_state(spark, folder))
+
+
+def daily_shipment_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_shipment_volume(load_state(spark, folder))
+
+
+def supplier_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.supplier_receipts(load_state(spark, folder))
+
+
+def top_customers_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_customers_by_units(load_state(spark, folder))
+
+
+def employee_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.employee_workload(load_state(spark, folder))
+
+
+def dispatch_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.dispatch_status_summary(load_state(spark, folder))
+
+
+def dispatch_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.dispatch_lead_time(load_state(spark, folder))
+
+
+def refusal_rate_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.refusal_rate_by_customer(load_state(spark, folder))
+
+
+def open_dispatch_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.open_dispatch_aging(load_state(spark, folder))
+
+
+def users_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.users_by_role(load_state(spark, folder))
+
+
+def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.customer_activity(load_state(spark, folder))
+
+
+def inventory_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.inventory_valuation(load_state(spark, folder))
+
+
+def low_stock_products(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.low_stock_products(load_state(spark, folder))
+
+
+def negative_stock_products(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.negative_stock_products(load_state(spark, folder))
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stock_reconciliation(load_state(spark, folder))
+
+
+def running_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.running_stock_ledger(load_state(spark, folder))
+
+
+def daily_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.daily_stock_levels(load_state(spark, folder))
+
+
+def monthly_stock_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.monthly_stock_flow(load_state(spark, folder))
+
+
+def abc_product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.abc_product_classes(load_state(spark, folder))
+
+
+def open_demand_vs_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.open_demand_vs_stock(load_state(spark, folder))
+
+
+def deleted_products_in_open_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.deleted_products_in_open_dispatches(load_state(spark, folder))
+
+
+def refused_units_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.refused_units_by_product(load_state(spark, folder))
+
+
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.product_price_changes(load_state(spark, folder))
