@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, reports, stock
+from stockroom.plans import activity, quality, reports, stock
 from stockroom.sources.tables import load_state
 
 # Defaults for the parameterised lookups: the store's built-in admin login and
@@ -136,3 +136,39 @@ def refused_units_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return stock.product_price_changes(load_state(spark, folder))
+
+
+def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_key_violations(load_state(spark, folder))
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_violations(load_state(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_violations(load_state(spark, folder))
+
+
+def duplicate_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_logins(load_state(spark, folder))
+
+
+def orphan_shipment_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_shipment_history(load_state(spark, folder))
+
+
+def dispatch_status_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dispatch_status_consistency(load_state(spark, folder))
+
+
+def partial_close_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.partial_close_dispatches(load_state(spark, folder))
+
+
+def close_customer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.close_customer_mismatch(load_state(spark, folder))
+
+
+def date_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_text_profile(load_state(spark, folder))
