@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, quality, reports, stock
+from stockroom.plans import activity, documents, quality, reports, stock
+from stockroom.sources import documents as document_log
+from stockroom.sources.tables import read_doc_log
 from stockroom.sources.tables import load_state
 
 # Defaults for the parameterised lookups: the store's built-in admin login and
@@ -172,3 +174,27 @@ def close_customer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_text_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.date_text_profile(load_state(spark, folder))
+
+
+def dedupe_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return document_log.dedupe_documents(read_doc_log(spark, folder))
+
+
+def parse_document_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return document_log.parse_document_headers(read_doc_log(spark, folder))
+
+
+def parse_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return document_log.parse_document_lines(read_doc_log(spark, folder))
+
+
+def quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return document_log.quarantine_documents(read_doc_log(spark, folder))
+
+
+def late_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.late_documents(read_doc_log(spark, folder))
+
+
+def document_barcode_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.document_barcode_anomalies(read_doc_log(spark, folder), load_state(spark, folder).products)

@@ -83,7 +83,7 @@ def _typed(m: Column, dtype: str) -> tuple[Column, Column | None]:
     return value, present & value.isNull()
 
 
-def parse_kind(docs: DataFrame, kind: str) -> DataFrame:
+def parse_kind(docs: DataFrame, kind: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed view of the documents of one kind.
 
     Output: seq, kind, received_at, valid_json (payload is a JSON object),
@@ -95,10 +95,11 @@ def parse_kind(docs: DataFrame, kind: str) -> DataFrame:
     v = F.try_parse_json(F.col("payload"))
     valid = v.isNotNull() & F.col("payload").rlike(_OBJECT_TEXT_RE)
     base = docs.where(F.col("kind") == kind).select(
-        "seq", "kind", "received_at", valid.alias("valid_json"),
+        "seq", "kind", "received_at", *keep, valid.alias("valid_json"),
         F.when(valid, v).alias("_v"))
     vcol = F.col("_v")
-    cols: list[Column] = [F.col("seq"), F.col("kind"), F.col("received_at"), F.col("valid_json")]
+    cols: list[Column] = [F.col("seq"), F.col("kind"), F.col("received_at"), *[F.col(k) for k in keep],
+                          F.col("valid_json")]
     bad_flags: list[Column] = []
     for name, dtype in spec.header:
         value, bad = _typed(_member(vcol, name), dtype)
@@ -189,20 +190,26 @@ def quarantine_documents(doc_log: DataFrame) -> DataFrame:
         "seq", "kind", F.lit("unknown_kind").alias("problem"), "payload")
     parts = [unknown]
     for kind in known:
-        parsed = parse_kind(docs, kind)
+        parsed = parse_kind(docs, kind, keep=("payload",))
         flagged = parsed.where(~F.col("valid_json") | F.col("bad_type")).select(
-            "seq", F.when(~F.col("valid_json"), F.lit("bad_json")).otherwise(F.lit("bad_type"))
-            .alias("problem"))
-        parts.append(flagged.join(docs.select("seq", "kind", "payload"), "seq")
-                     .select("seq", "kind", "problem", "payload"))
+            "seq", "kind", F.when(~F.col("valid_json"), F.lit("bad_json")).otherwise(F.lit("bad_type"))
+            .alias("problem"), "payload")
+        parts.append(flagged)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def readable_documents(doc_log: DataFrame) -> DataFrame:
-    """The documents that pass quarantine (deduplicated)."""
+def split_quarantine(doc_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readable documents, quarantined documents with their problem), both one row per seq."""
     docs = dedupe_documents(doc_log)
-    bad = quarantine_documents(doc_log).select("seq")
-    return docs.join(bad, "seq", "left_anti")
+    bad = quarantine_documents(doc_log)
+    return docs.join(bad.select("seq"), "seq", "left_anti"), bad
+
+
+def write_quarantine(doc_log: DataFrame, quarantine_path: str) -> DataFrame:
+    """Append quarantined documents to their own table and return the readable rest."""
+    readable, bad = split_quarantine(doc_log)
+    bad.write.mode("append").parquet(quarantine_path)
+    return readable
