@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, documents, quality, reports, stock
+from stockroom.plans import activity, documents, quality, reports, sketches, stock
+from stockroom.plans.apply import close, edits, receive, simple
 from stockroom.sources import documents as document_log
 from stockroom.sources.tables import read_doc_log
 from stockroom.sources.tables import load_state
@@ -198,3 +199,47 @@ def late_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_barcode_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return documents.document_barcode_anomalies(read_doc_log(spark, folder), load_state(spark, folder).products)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_daily_distinct_customers(load_state(spark, folder))
+
+
+def approx_dispatch_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_dispatch_size_quantiles(load_state(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_products(load_state(spark, folder))
+
+
+def receive_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return receive.receive_shipments(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def open_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    return simple.open_dispatches(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def close_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    return close.close_dispatches(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def refuse_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    return simple.refuse_dispatches(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def edit_products(spark: SparkSession, folder: str) -> DataFrame:
+    return edits.edit_products(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def delete_products(spark: SparkSession, folder: str) -> DataFrame:
+    return simple.delete_products(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def change_user_roles(spark: SparkSession, folder: str) -> DataFrame:
+    return simple.change_user_roles(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def register_users(spark: SparkSession, folder: str) -> DataFrame:
+    return simple.register_users(load_state(spark, folder), read_doc_log(spark, folder)).verdicts

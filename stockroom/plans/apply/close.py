@@ -1,0 +1,164 @@
+"""Apply close documents in seq order.
+
+Reasons, first failing wins: bad_json; no_customer; not_customer;
+no_employee; not_employee; no_dispatch; closed (stored, or closed by an
+earlier accepted document with lines); refused; then line by line:
+unknown_barcode; short_stock (stock after earlier accepted documents and
+earlier lines of this one is below the amount); amount_mismatch (the
+dispatch books the product and its smallest booked amount differs);
+bad_line (amount null or negative, or date null). Zero lines: accepted
+unless closed or refused, and nothing changes.
+
+Whether a close is accepted depends on the stock left by earlier accepted
+closes, and a document is accepted or rejected whole. Both dependencies are
+monotone (more earlier acceptances only lower stock and only take
+dispatches), so each round bounds every undecided document's stock per
+barcode from above (only accepted documents consumed) and from below (all
+not-yet-rejected documents consumed):
+
+* accepted if its dispatch is free even counting undecided documents and
+  every need fits the lower bound;
+* rejected if an accepted document took its dispatch or a need exceeds the
+  upper bound;
+* otherwise it waits. The earliest undecided document has equal bounds, so
+  every round decides at least one.
+
+Stock consumed before a document is a per-barcode running sum over
+``operators.prefix.running_sums``, which stays balanced when one product is on
+a large share of the lines.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockroom.operators.prefix import running_sums
+from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, settle
+from stockroom.plans.apply.common import ApplyResult, documents_of, first_failing, role_in, user_roles, verdicts
+from stockroom.schema import ROLE_ADMIN, ROLE_CUSTOMER, ROLE_EMPLOYEE, STATUS_CLOSED, STATUS_REFUSED
+from stockroom.sources.tables import State
+
+
+def _consumed_before(needs: DataFrame, weights: dict[str, F.Column]) -> DataFrame:
+    """Per (seq, barcode): sums of earlier documents' needs on the barcode, one column per weight."""
+    sums = {name: F.when(cond, F.col("need")).otherwise(F.lit(0)).cast("bigint") for name, cond in weights.items()}
+    ran = running_sums(needs, ["barcode"], ["seq"], sums)
+    for name, cond in weights.items():
+        ran = ran.withColumn(name, F.col(name) - F.when(cond, F.col("need")).otherwise(F.lit(0)))
+    return ran
+
+
+def close_dispatches(state: State, doc_log: DataFrame) -> ApplyResult:
+    docs = documents_of(doc_log, "close")
+    cus = user_roles(state.users, "cus", "customer_id")
+    emp = user_roles(state.users, "emp", "emp_id")
+    d = state.dispatch.select(F.col("id").alias("dispatch_id"), F.col("status_id").alias("stored_status"))
+    heads = docs.join(cus, "customer_id", "left").join(emp, "emp_id", "left").join(d, "dispatch_id", "left")
+    before_closed = [
+        ("bad_json", F.col("bad_json")),
+        ("no_customer", F.col("cus_exists").isNull()),
+        ("not_customer", ~role_in(F.col("cus_access"), ROLE_CUSTOMER, ROLE_ADMIN)),
+        ("no_employee", F.col("emp_exists").isNull()),
+        ("not_employee", ~role_in(F.col("emp_access"), ROLE_EMPLOYEE, ROLE_ADMIN)),
+        ("no_dispatch", F.col("dispatch_id").isNull() | F.col("stored_status").isNull()),
+    ]
+    stored_closed = ("closed", F.col("stored_status") == STATUS_CLOSED)
+    refused = ("refused", F.col("stored_status") == STATUS_REFUSED)
+    heads = heads.withColumn("header_reason", first_failing(before_closed + [stored_closed, refused]))
+
+    products = state.products.select("barcode", F.col("id").alias("product_id"),
+                                     F.col("amount").cast("bigint").alias("stock0"))
+    booked = state.product_dispatch.groupBy("dispatch_id", "product_id").agg(
+        F.min("product_amount").alias("booked"))
+    lines = (heads.where(~F.col("bad_json")).select("seq", "dispatch_id", "date", F.explode("lines").alias("l"))
+             .select("seq", "dispatch_id", "date", "l.line_no", "l.barcode", "l.amount")
+             .join(products, "barcode", "left").join(booked, ["dispatch_id", "product_id"], "left"))
+    lines = lines.withColumn("static_bad", F.col("product_id").isNull()
+                             | (F.col("booked").isNotNull() & (F.col("booked") != F.col("amount")))
+                             | F.col("amount").isNull() | (F.col("amount") < 0) | F.col("date").isNull())
+    per_doc = lines.groupBy("seq").agg(F.max("static_bad").alias("lines_bad"), F.count(F.lit(1)).alias("n_lines"))
+    heads = heads.join(per_doc, "seq", "left").withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+
+    cands = heads.where(F.col("header_reason").isNull() & ~F.coalesce("lines_bad", F.lit(False))
+                        & (F.col("n_lines") > 0)).select("seq", "dispatch_id")
+    needs = (lines.join(cands.select("seq"), "seq", "left_semi")
+             .groupBy("seq", "barcode").agg(F.sum("amount").cast("bigint").alias("need"), F.first("stock0").alias("stock0")))
+    status = cands.withColumn("status", F.lit(UNDECIDED))
+
+    def step(cur: DataFrame) -> DataFrame:
+        live = cur.where(F.col("status") != REJECTED)
+        w = Window.partitionBy("dispatch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        claims = live.select(
+            "seq", "status",
+            F.coalesce(F.sum(F.when(F.col("status") == ACCEPTED, 1).otherwise(0)).over(w), F.lit(0)).alias("a_before"),
+            F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)).alias("au_before"))
+        n = needs.join(live.select("seq", "status"), "seq")
+        used = _consumed_before(n, {"used_a": F.col("status") == ACCEPTED, "used_au": F.lit(True)})
+        stock = used.groupBy("seq").agg(
+            F.min(F.col("need") <= F.col("stock0") - F.col("used_au")).alias("fits_low"),
+            F.max(F.col("need") > F.col("stock0") - F.col("used_a")).alias("over_high"))
+        j = claims.where(F.col("status") == UNDECIDED).join(stock, "seq")
+        decided = j.select("seq", F.when((F.col("a_before") > 0) | F.col("over_high"), F.lit(REJECTED))
+                           .when((F.col("au_before") == 0) & F.col("fits_low"), F.lit(ACCEPTED))
+                           .alias("new_status")).where(F.col("new_status").isNotNull())
+        return (cur.join(decided, "seq", "left").withColumn("status", F.coalesce("new_status", "status"))
+                .drop("new_status"))
+
+    settled = settle(status, step)
+    acc_with_lines = settled.where(F.col("status") == ACCEPTED).select("seq", "dispatch_id")
+
+    # Exact reasons against the final accepted set.
+    first_close = acc_with_lines.groupBy("dispatch_id").agg(F.min("seq").alias("closed_at_seq"))
+    heads = heads.join(first_close, "dispatch_id", "left")
+    header_reason = first_failing(before_closed + [
+        ("closed", (F.col("stored_status") == STATUS_CLOSED) | (F.col("closed_at_seq") < F.col("seq"))), refused])
+    all_needs = (lines.where(F.col("product_id").isNotNull())
+                 .groupBy("seq", "barcode").agg(F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("need"))
+                 .join(acc_with_lines.select("seq", F.lit(True).alias("acc")), "seq", "left"))
+    before_doc = _consumed_before(all_needs, {"used": F.coalesce(F.col("acc"), F.lit(False))}) \
+        .select("seq", "barcode", "used")
+    prior = Window.partitionBy("seq", "barcode").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    exact = (lines.join(before_doc, ["seq", "barcode"], "left")
+             .withColumn("stock_here", F.col("stock0") - F.coalesce("used", F.lit(0))
+                         - F.coalesce(F.sum(F.coalesce("amount", F.lit(0))).over(prior), F.lit(0))))
+    line_reason = first_failing([
+        ("unknown_barcode", F.col("product_id").isNull()),
+        ("short_stock", F.col("stock_here") < F.col("amount")),
+        ("amount_mismatch", F.col("booked").isNotNull() & (F.col("booked") != F.col("amount"))),
+        ("bad_line", F.col("amount").isNull() | (F.col("amount") < 0) | F.col("date").isNull()),
+    ])
+    line_fail = (exact.withColumn("line_reason", line_reason).where(F.col("line_reason").isNotNull())
+                 .groupBy("seq").agg(F.min_by("line_reason", "line_no").alias("line_reason")))
+    judged = heads.join(line_fail, "seq", "left").withColumn(
+        "reason", F.coalesce(header_reason, F.col("line_reason")))
+    return ApplyResult(verdicts(judged), _close_effects(state, judged, lines))
+
+
+def _close_effects(state: State, judged: DataFrame, lines: DataFrame) -> State:
+    acc = judged.where(F.col("reason").isNull() & (F.col("n_lines") > 0)).select(
+        "seq", "emp_id", F.col("customer_id").alias("doc_customer"))
+    acc_lines = lines.join(acc, "seq", "inner")
+    p = state.products
+    shipped = acc_lines.groupBy("product_id").agg(F.sum("amount").cast("bigint").alias("shipped"))
+    products_out = (p.join(shipped.withColumnRenamed("product_id", "id"), "id", "left")
+                    .withColumn("amount", (F.col("amount") - F.coalesce("shipped", F.lit(0))).cast("int"))
+                    .select(*p.columns))
+    after = running_sums(acc_lines.select("seq", "line_no", "barcode", "product_id", "stock0", "amount"),
+                         ["barcode"], ["seq", "line_no"], {"shipped_through": F.col("amount").cast("bigint")})
+    attrs = p.select(F.col("id").alias("product_id"), "name", "description", "price")
+    ph = after.join(attrs, "product_id").select(
+        "product_id", "name", "description", (F.col("stock0") - F.col("shipped_through")).cast("int").alias("amount"),
+        "price", "barcode", F.lit(False).alias("is_delete"))
+    closed = acc_lines.select(F.col("dispatch_id").alias("id"), F.col("emp_id").alias("_emp")).distinct() \
+        .withColumn("_hit", F.lit(True))
+    dispatch_out = (state.dispatch.join(closed, "id", "left")
+                    .withColumn("status_id", F.when(F.col("_hit"), F.lit(STATUS_CLOSED)).otherwise(F.col("status_id")))
+                    .withColumn("employee_id", F.when(F.col("_hit"), F.col("_emp")).otherwise(F.col("employee_id")))
+                    .select(*state.dispatch.columns))
+    dh = acc_lines.select("date", F.col("emp_id").alias("employee_id"), F.lit(STATUS_CLOSED).alias("status_id"),
+                          F.col("doc_customer").alias("customer_id"), "dispatch_id")
+    return state.with_tables(
+        products=products_out, dispatch=dispatch_out,
+        product_history=state.product_history.unionByName(ph),
+        dispatch_history=state.dispatch_history.unionByName(dh))

@@ -1,0 +1,100 @@
+"""Apply product edits: overwrite name, description and price.
+
+Reasons: bad_json, no_product, bad_value (name or price null), name_taken
+(the name is held by another product as the state stands after earlier
+accepted edits), no_description. The last accepted edit of a product wins.
+
+Only name_taken depends on earlier documents. A product Y can ever hold a
+name N only if N is its stored name or some valid edit of Y sets N; call
+those Y the holders of N. An edit (X, N) at seq s can be decided once every
+edit of a holder of N other than X that comes before s is decided: then the
+name each such holder carries just before s is known. Rounds decide all such
+edits together (``operators.rounds.settle``); edits whose name has no other
+holder are decided at once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, settle
+from stockroom.plans.apply.common import ApplyResult, documents_of, first_failing, verdicts
+from stockroom.sources.tables import State
+
+
+def _name_taken(cands: DataFrame, accepted: DataFrame, stored: DataFrame, holders: DataFrame) -> DataFrame:
+    """For candidate edits (seq, id, name): whether another product holds ``name`` just before seq.
+
+    ``accepted`` holds accepted edits (seq, id, name); ``stored`` (id, name);
+    ``holders`` (name, holder) pairs.
+    """
+    c = cands.select("seq", "id", "name")
+    hs = c.join(holders, "name", "inner").where(F.col("holder") != F.col("id"))
+    # Latest accepted edit of each holder before the candidate.
+    ev = accepted.select(F.col("id").alias("holder"), F.col("seq").alias("ev_seq"), F.col("name").alias("ev_name"))
+    prior = F.when(F.col("ev_seq") < F.col("seq"), F.struct("ev_seq", "ev_name"))
+    last = (hs.join(ev, "holder", "left").groupBy("seq", "id", "name", "holder")
+            .agg(F.max(prior).alias("ev")))
+    st = stored.select(F.col("id").alias("holder"), F.col("name").alias("stored_name"))
+    cur = last.join(st, "holder", "left").withColumn(
+        "current", F.when(F.col("ev").isNotNull(), F.col("ev.ev_name")).otherwise(F.col("stored_name")))
+    taken = cur.where(F.col("current") == F.col("name")).select("seq").distinct().withColumn("taken", F.lit(True))
+    return cands.join(taken, "seq", "left").withColumn("taken", F.coalesce("taken", F.lit(False)))
+
+
+def edit_products(state: State, doc_log: DataFrame) -> ApplyResult:
+    docs = documents_of(doc_log, "edit")
+    p = state.products
+    j = docs.join(p.select("id", F.lit(True).alias("product_exists")), "id", "left")
+    before = [("bad_json", F.col("bad_json")),
+              ("no_product", F.col("id").isNull() | F.col("product_exists").isNull()),
+              ("bad_value", F.col("name").isNull() | F.col("price").isNull())]
+    after = [("no_description", F.col("description").isNull())]
+    j = j.withColumn("pre_reason", first_failing(before)).withColumn("post_reason", first_failing(after))
+    valid = j.where(F.col("pre_reason").isNull())
+    cands = valid.where(F.col("post_reason").isNull()).select("seq", "id", "name")
+
+    stored = p.select("id", "name")
+    holders = (stored.select("name", F.col("id").alias("holder"))
+               .unionByName(cands.select("name", F.col("id").alias("holder"))).distinct())
+    # Edits whose name no other product can hold are never name_taken.
+    contested_names = (holders.groupBy("name").agg(F.countDistinct("holder").alias("n"))
+                       .where(F.col("n") > 1).select("name"))
+    status = (cands.join(contested_names.withColumn("contested", F.lit(True)), "name", "left")
+              .withColumn("status", F.when(F.col("contested").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)))
+              .select("seq", "id", "name", "status"))
+
+    def step(cur: DataFrame) -> DataFrame:
+        und = cur.where(F.col("status") == UNDECIDED)
+        acc = cur.where(F.col("status") == ACCEPTED)
+        first_open = und.groupBy(F.col("id").alias("holder")).agg(F.min("seq").alias("first_u"))
+        blocked = (und.join(holders, "name", "inner").where(F.col("holder") != F.col("id"))
+                   .join(first_open, "holder", "inner").where(F.col("first_u") < F.col("seq"))
+                   .select("seq").distinct().withColumn("blocked", F.lit(True)))
+        ready = und.join(blocked, "seq", "left_anti")
+        judged = _name_taken(ready, acc, stored, holders).select(
+            "seq", F.when(F.col("taken"), F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("new_status"))
+        return (cur.join(judged, "seq", "left")
+                .withColumn("status", F.coalesce("new_status", "status")).drop("new_status"))
+
+    settled = settle(status, step)
+    accepted = settled.where(F.col("status") == ACCEPTED).select("seq", "id", "name")
+    # Exact reasons: name_taken is evaluated against the final accepted set for every valid edit.
+    taken_all = _name_taken(valid.select("seq", "id", "name"), accepted, stored, holders).select("seq", "taken")
+    judged = j.join(taken_all, "seq", "left").withColumn(
+        "reason", F.coalesce(F.col("pre_reason"),
+                             F.when(F.col("taken"), F.lit("name_taken")), F.col("post_reason")))
+    acc_docs = judged.where(F.col("reason").isNull()).select("seq", "id", "name", "description", "price")
+    last = (acc_docs.groupBy("id").agg(F.max_by(F.struct("name", "description", "price"), "seq").alias("e")))
+    products_out = (p.join(last, "id", "left")
+                    .withColumn("name", F.coalesce(F.col("e.name"), F.col("name")))
+                    .withColumn("description", F.when(F.col("e").isNotNull(), F.col("e.description"))
+                                .otherwise(F.col("description")))
+                    .withColumn("price", F.coalesce(F.col("e.price"), F.col("price")))
+                    .select(*p.columns))
+    hist = (acc_docs.join(p.select("id", "amount", "barcode"), "id", "inner")
+            .select(F.col("id").alias("product_id"), "name", "description", "amount", "price", "barcode",
+                    F.lit(False).alias("is_delete")))
+    return ApplyResult(verdicts(judged), state.with_tables(
+        products=products_out, product_history=state.product_history.unionByName(hist)))

@@ -1,0 +1,206 @@
+"""Apply inbound shipment documents.
+
+Reasons, first failing wins: bad_json; not_supplier; not_employee;
+no_employee; no_supplier; then line by line: bad_line (name, price, barcode
+or amount null, or amount < 0), repeated_barcode, name_taken (a new barcode
+whose name another barcode holds: stored, created by an earlier accepted
+document, or by an earlier new line of the same document); then date_taken
+(null, stored, or taken by an earlier accepted document); then no_description.
+
+Documents depend on earlier ones only through claims on keys: a date, a
+barcode that is not stored (the first accepted document creates it, later
+ones restock it), and the name of such a barcode. Rounds decide a document
+once every earlier undecided document sharing one of its live keys is
+decided; a barcode created by an earlier accepted document is no longer a
+live key, and a date held by an earlier accepted document rejects at once.
+The earliest undecided document is always ready, so rounds make progress.
+
+Effects of accepted documents: stock of each barcode raised by its lines,
+new barcodes added with the attributes of their first accepted line, and one
+shipments row (new id, status 1) per document, one products_shipments,
+shipment_history and product_history row per line. The history snapshot
+carries the stock after the whole document, as the store's set-based upsert
+runs before its line loop.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockroom.operators.prefix import running_sums
+from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, settle
+from stockroom.plans.apply.common import (ApplyResult, documents_of, first_failing, role_in, user_roles,
+                                          verdicts, with_new_ids)
+from stockroom.schema import ROLE_ADMIN, ROLE_EMPLOYEE, ROLE_SUPPLIER, SHIPMENT_STATUS_ACCEPTED
+from stockroom.sources.tables import State
+
+
+def _first_accepted(a_lines: DataFrame) -> DataFrame:
+    """Per non-stored barcode: the first accepted document holding it and its line's name."""
+    return (a_lines.groupBy("barcode")
+            .agg(F.min_by(F.struct(F.col("seq").alias("first_seq"), F.col("name").alias("created_name")),
+                          "seq").alias("f"))
+            .select("barcode", "f.first_seq", "f.created_name"))
+
+
+def _line_taken(lines: DataFrame, first_acc: DataFrame, stored_names: DataFrame) -> DataFrame:
+    """For non-stored lines (seq, line_no, barcode, name): whether the line is new and its name taken."""
+    l = lines.join(first_acc.select("barcode", "first_seq"), "barcode", "left")
+    l = l.withColumn("is_new", F.col("first_seq").isNull() | (F.col("first_seq") >= F.col("seq")))
+    created = first_acc.select(F.col("barcode").alias("c_barcode"), "created_name",
+                               F.col("first_seq").alias("c_seq"))
+    clash = (l.where("is_new").join(created, F.col("name") == F.col("created_name"), "inner")
+             .where((F.col("c_barcode") != F.col("barcode")) & (F.col("c_seq") < F.col("seq")))
+             .select("seq", "line_no").distinct().withColumn("clash", F.lit(True)))
+    return (l.join(stored_names, "name", "left").join(clash, ["seq", "line_no"], "left")
+            .withColumn("taken", F.col("is_new") & (F.coalesce("name_stored", F.lit(False))
+                                                    | F.coalesce("clash", F.lit(False))))
+            .select("seq", "line_no", "barcode", "name", "is_new", "taken"))
+
+
+def receive_shipments(state: State, doc_log: DataFrame) -> ApplyResult:
+    docs = documents_of(doc_log, "shipment")
+    sup = user_roles(state.users, "sup", "supplier_id")
+    emp = user_roles(state.users, "emp", "emp_id")
+    stored_dates = state.shipments.select("date").distinct().withColumn("date_stored", F.lit(True))
+    heads = docs.join(sup, "supplier_id", "left").join(emp, "emp_id", "left").join(stored_dates, "date", "left")
+    header_reason = first_failing([
+        ("bad_json", F.col("bad_json")),
+        ("not_supplier", ~role_in(F.col("sup_access"), ROLE_SUPPLIER, ROLE_ADMIN)),
+        ("not_employee", ~role_in(F.col("emp_access"), ROLE_EMPLOYEE, ROLE_ADMIN)),
+        ("no_employee", F.col("emp_exists").isNull()),
+        ("no_supplier", F.col("sup_exists").isNull()),
+    ])
+    heads = heads.withColumn("header_reason", header_reason)
+
+    products = state.products
+    stored_bc = products.select("barcode", F.col("id").alias("stored_id")).where(F.col("barcode").isNotNull())
+    stored_names = products.select("name").where(F.col("name").isNotNull()).distinct() \
+        .withColumn("name_stored", F.lit(True))
+    lines = (heads.where(~F.col("bad_json")).select("seq", F.explode("lines").alias("l"))
+             .select("seq", "l.line_no", "l.name", "l.description", "l.amount", "l.price", "l.barcode")
+             .join(stored_bc, "barcode", "left"))
+    by_barcode = Window.partitionBy("seq", "barcode").orderBy("line_no")
+    nonstored = F.col("stored_id").isNull() & F.col("barcode").isNotNull()
+    by_name = Window.partitionBy("seq", "name", F.when(nonstored, 1)).orderBy("line_no")
+    lines = (lines
+             .withColumn("bad_line", F.col("name").isNull() | F.col("price").isNull() | F.col("barcode").isNull()
+                         | F.col("amount").isNull() | (F.col("amount") < 0))
+             .withColumn("repeated", F.row_number().over(by_barcode) > 1)
+             .withColumn("nonstored", nonstored)
+             .withColumn("dup_name_in_doc", nonstored & (F.row_number().over(by_name) > 1)))
+    doc_lines = lines.groupBy("seq").agg(
+        F.max(F.col("bad_line") | F.col("repeated") | F.col("dup_name_in_doc")).alias("line_static_bad"),
+        F.max(F.col("description").isNull()).alias("no_description"))
+    heads = heads.join(doc_lines, "seq", "left")
+
+    cand_docs = heads.where(
+        F.col("header_reason").isNull() & ~F.coalesce("line_static_bad", F.lit(False))
+        & F.col("date").isNotNull() & F.col("date_stored").isNull()
+        & ~F.coalesce("no_description", F.lit(False))).select("seq", "date")
+    cand_lines = (lines.join(cand_docs.select("seq"), "seq", "left_semi").where("nonstored")
+                  .select("seq", "line_no", "barcode", "name", "dup_name_in_doc"))
+    static_keys = (cand_docs.select("seq", F.concat(F.lit("d:"), "date").alias("key"))
+                   .unionByName(cand_lines.select("seq", F.concat(F.lit("b:"), "barcode").alias("key")))
+                   .unionByName(cand_lines.select("seq", F.concat(F.lit("n:"), "name").alias("key")))
+                   .distinct())
+    status = cand_docs.withColumn("status", F.lit(UNDECIDED))
+
+    def step(cur: DataFrame) -> DataFrame:
+        acc = cur.where(F.col("status") == ACCEPTED)
+        und = cur.where(F.col("status") == UNDECIDED)
+        first_acc = _first_accepted(cand_lines.join(acc.select("seq"), "seq", "left_semi"))
+        # A date held by an earlier accepted document rejects at once.
+        acc_dates = acc.select(F.col("date"), F.col("seq").alias("a_seq"))
+        date_lost = (und.join(acc_dates, "date").where(F.col("a_seq") < F.col("seq"))
+                     .select("seq").distinct().withColumn("date_lost", F.lit(True)))
+        u_lines = cand_lines.join(und.select("seq"), "seq", "left_semi") \
+            .join(first_acc.select("barcode", "first_seq"), "barcode", "left")
+        live_lines = u_lines.where(F.col("first_seq").isNull() | (F.col("first_seq") > F.col("seq")))
+        live = (und.select("seq", F.concat(F.lit("d:"), "date").alias("key"))
+                .unionByName(live_lines.select("seq", F.concat(F.lit("b:"), "barcode").alias("key")))
+                .unionByName(live_lines.select("seq", F.concat(F.lit("n:"), "name").alias("key"))))
+        first_u = (static_keys.join(und.select("seq"), "seq", "left_semi")
+                   .groupBy("key").agg(F.min("seq").alias("first_u")))
+        blocked = (live.join(first_u, "key").where(F.col("first_u") < F.col("seq"))
+                   .select("seq").distinct().withColumn("blocked", F.lit(True)))
+        ready = (und.join(date_lost, "seq", "left").join(blocked, "seq", "left")
+                 .where(F.col("date_lost").isNull() & F.col("blocked").isNull()).select("seq"))
+        taken = (_line_taken(cand_lines.join(ready, "seq", "left_semi"), first_acc, stored_names)
+                 .groupBy("seq").agg(F.max("taken").alias("taken")))
+        decided = (ready.join(taken, "seq", "left")
+                   .select("seq", F.when(F.coalesce("taken", F.lit(False)), F.lit(REJECTED))
+                           .otherwise(F.lit(ACCEPTED)).alias("new_status"))
+                   .unionByName(date_lost.select("seq", F.lit(REJECTED).alias("new_status"))))
+        return (cur.join(decided, "seq", "left").withColumn("status", F.coalesce("new_status", "status"))
+                .drop("new_status"))
+
+    settled = settle(status, step)
+    acc_seqs = settled.where(F.col("status") == ACCEPTED).select("seq", "date")
+
+    # Exact reasons for every document against the final accepted set.
+    first_acc = _first_accepted(cand_lines.join(acc_seqs.select("seq"), "seq", "left_semi"))
+    taken_lines = _line_taken(lines.where("nonstored").select("seq", "line_no", "barcode", "name"),
+                              first_acc, stored_names).select("seq", "line_no", "taken")
+    line_reason = first_failing([("bad_line", F.col("bad_line")), ("repeated_barcode", F.col("repeated")),
+                                 ("name_taken", F.col("taken") | F.col("dup_name_in_doc"))])
+    line_fail = (lines.join(taken_lines, ["seq", "line_no"], "left")
+                 .withColumn("line_reason", line_reason).where(F.col("line_reason").isNotNull())
+                 .groupBy("seq").agg(F.min_by("line_reason", "line_no").alias("line_reason")))
+    acc_dates = acc_seqs.select("date", F.col("seq").alias("a_seq"))
+    date_lost = (heads.select("seq", "date").join(acc_dates, "date").where(F.col("a_seq") < F.col("seq"))
+                 .select("seq").distinct().withColumn("date_lost", F.lit(True)))
+    judged = heads.join(line_fail, "seq", "left").join(date_lost, "seq", "left").withColumn(
+        "reason", F.coalesce(
+            F.col("header_reason"), F.col("line_reason"),
+            F.when(F.col("date").isNull() | F.col("date_stored") | F.col("date_lost"), F.lit("date_taken")),
+            F.when(F.col("no_description"), F.lit("no_description"))))
+
+    return ApplyResult(verdicts(judged), _receive_effects(state, judged, lines))
+
+
+def _receive_effects(state: State, judged: DataFrame, lines: DataFrame) -> State:
+    acc = judged.where(F.col("reason").isNull()).select("seq", "date", "supplier_id", "emp_id")
+    acc_lines = lines.join(acc.select("seq"), "seq", "left_semi").select(
+        "seq", "line_no", "barcode", "name", "description", "amount", "price", "stored_id")
+    products = state.products
+
+    new_bc = (acc_lines.where(F.col("stored_id").isNull())
+              .groupBy("barcode").agg(F.min_by(F.struct("seq", "line_no", "name", "description", "price"),
+                                               F.struct("seq", "line_no")).alias("f"))
+              .select("barcode", "f.*"))
+    new_bc = with_new_ids(new_bc, products, ["seq", "line_no"], "id")
+    added = acc_lines.groupBy("barcode").agg(F.sum("amount").cast("bigint").alias("added"))
+    new_products = (new_bc.join(added, "barcode", "left")
+                    .select("id", "name", "description", F.col("added").cast("int").alias("amount"), "price",
+                            "barcode", F.lit(False).alias("is_delete")))
+    old_products = (products.join(added, "barcode", "left")
+                    .withColumn("amount", (F.col("amount") + F.coalesce("added", F.lit(0))).cast("int"))
+                    .select(*products.columns))
+    products_out = old_products.unionByName(new_products)
+
+    shipments = with_new_ids(acc, state.shipments, ["seq"], "shipment_id")
+    new_shipments = shipments.select(F.col("shipment_id").alias("id"), "supplier_id",
+                                     F.col("emp_id").alias("employee_id"),
+                                     F.lit(SHIPMENT_STATUS_ACCEPTED).alias("status_id"), "date")
+    catalogue = products_out.select(F.col("id").alias("product_id"), "barcode",
+                                    F.col("name").alias("p_name"), F.col("description").alias("p_description"),
+                                    F.col("price").alias("p_price"), F.col("amount").alias("final_amount"))
+    opening = products.select("barcode", F.col("amount").cast("bigint").alias("opening"))
+    ledger = running_sums(acc_lines.select("seq", "line_no", "barcode", "amount"), ["barcode"], ["seq"],
+                          {"added_through": F.col("amount").cast("bigint")})
+    placed = (ledger.join(shipments.select("seq", "shipment_id", "supplier_id", "emp_id", "date"), "seq")
+              .join(catalogue, "barcode").join(opening, "barcode", "left"))
+    ps = placed.select("shipment_id", "product_id", F.col("amount").alias("product_amount"))
+    sh = placed.select(F.col("date").alias("datetime"), "supplier_id", F.col("emp_id").alias("employee_id"),
+                       F.lit(SHIPMENT_STATUS_ACCEPTED).alias("status_id"), "shipment_id")
+    ph = placed.select("product_id", F.col("p_name").alias("name"), F.col("p_description").alias("description"),
+                       (F.coalesce("opening", F.lit(0)) + F.col("added_through")).cast("int").alias("amount"),
+                       F.col("p_price").alias("price"), "barcode", F.lit(False).alias("is_delete"))
+    return state.with_tables(
+        products=products_out,
+        shipments=state.shipments.unionByName(new_shipments),
+        products_shipments=state.products_shipments.unionByName(ps),
+        shipment_history=state.shipment_history.unionByName(sh),
+        product_history=state.product_history.unionByName(ph))
