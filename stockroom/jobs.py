@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, documents, quality, reports, sketches, stock
+from stockroom.plans import activity, documents, marts, quality, reports, sketches, stock
 from stockroom.plans.apply import close, edits, receive, simple
 from stockroom.sources import documents as document_log
 from stockroom.sources.tables import read_doc_log
@@ -243,3 +243,15 @@ def change_user_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
     return simple.register_users(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+
+
+def dispatch_history_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.dispatch_history_mart(load_state(spark, folder), marts.load_time())
+
+
+def product_history_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.product_history_mart(load_state(spark, folder), marts.load_time())
+
+
+def shipment_history_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.shipment_history_mart(load_state(spark, folder), marts.load_time())

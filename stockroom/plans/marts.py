@@ -82,12 +82,56 @@ def history_scan(spark: SparkSession, path: str, start: dt.datetime, end: dt.dat
                     & (F.col("dt") >= F.lit(start)) & (F.col("dt") < F.lit(end)))
 
 
-def load_marts(state: State, out_folder: str, at: dt.datetime | None = None) -> dict[str, int]:
-    """Append all three marts under ``out_folder`` with one load stamp; returns nothing but paths' tables."""
+def load_marts(state: State, out_folder: str, at: dt.datetime | None = None) -> dict[str, str]:
+    """Append all three marts under ``out_folder`` with one load stamp; returns mart name -> path."""
     stamp = load_time(at)
     marts = {"dispatch_history": dispatch_history_mart(state, stamp),
              "product_history": product_history_mart(state, stamp),
              "shipment_history": shipment_history_mart(state, stamp)}
+    paths = {}
     for name, rows in marts.items():
-        append_mart(rows, f"{out_folder.rstrip('/')}/{name}")
-    return {name: 0 for name in marts}
+        paths[name] = f"{out_folder.rstrip('/')}/{name}"
+        append_mart(rows, paths[name])
+    return paths
+
+
+def _duck_stamp(at: str) -> str:
+    return f"timestamp '{at}' as dt"
+
+
+def _duck_day(at: str) -> str:
+    return f"cast(strftime(timestamp '{at}', '%Y%m%d') as integer) as day"
+
+
+def _duck_fio(alias: str) -> str:
+    parts = f"[{alias}.surname, {alias}.name, {alias}.patronymic]"
+    return (f"(case when {alias}.id is not null then "
+            f"array_to_string(list_filter({parts}, lambda x: x is not null and x <> ''), ' ') end)")
+
+
+def dispatch_history_mart_sql(at: str) -> str:
+    """DuckDB rows of the dispatch history mart for a load stamp ``at`` ('YYYY-MM-DD HH:MM:SS')."""
+    return f"""
+select {_duck_stamp(at)}, h.dispatch_id, h.date as dispatch_date, h.employee_id as emp_id, {_duck_fio('e')} as emp_fio,
+       h.status_id, s.name as status_name, h.customer_id, {_duck_fio('c')} as customer_fio, {_duck_day(at)}
+from dispatch_history h left join users e on e.id = h.employee_id left join users c on c.id = h.customer_id
+left join dispatch_status s on s.id = h.status_id
+"""
+
+
+def product_history_mart_sql(at: str) -> str:
+    return f"""
+select {_duck_stamp(at)}, product_id, name, coalesce(description, '') as description, amount, price, barcode,
+       case when is_delete then 'true' else 'false' end as is_delete, {_duck_day(at)}
+from product_history
+"""
+
+
+def shipment_history_mart_sql(at: str) -> str:
+    return f"""
+select {_duck_stamp(at)}, h.shipment_id as ship_id, h.supplier_id, {_duck_fio('su')} as supplier_fio, h.employee_id,
+       {_duck_fio('e')} as employee_fio, h.datetime as date, p.barcode as product_barcode, ps.product_amount,
+       {_duck_day(at)}
+from shipment_history h join users su on su.id = h.supplier_id join users e on e.id = h.employee_id
+join products_shipments ps on ps.shipment_id = h.shipment_id join products p on p.id = ps.product_id
+"""
