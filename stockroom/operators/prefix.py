@@ -12,8 +12,8 @@ keys (one product is on a tenth of all lines), so these operators instead:
    partitions, so that offset table has at most 2N rows per key boundary and
    is broadcast with that proven bound (N = number of range partitions).
 
-The range-partitioned rows are checkpointed once (to the shared checkpoint
-folder of the session), so every use sees the same partition ids. The order columns should make each row's place unique; rows that tie keep the
+The range-partitioned rows are written once (to the shared checkpoint folder
+of the session), so every use sees the same partition ids. The order columns should make each row's place unique; rows that tie keep the
 order Spark sorts them in.
 """
 
@@ -24,7 +24,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.session import checkpoint_dir
+from stockroom.session import materialize
 
 _PART = "_range_part"
 _KEY = "_range_key"
@@ -51,12 +51,10 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     prepared = df.withColumn(_KEY, F.struct(*key_cols))
     for name, expr in values.items():
         prepared = prepared.withColumn(name, expr)
-    checkpoint_dir(spark)
     # Pin the partition id of every row: the three uses below must agree on it,
     # and a re-run after a lost executor must not re-sample different bounds.
-    ranged = (prepared.repartitionByRange(n, F.col(_KEY), *order_cols)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(prepared.repartitionByRange(n, F.col(_KEY), *order_cols)
+                         .withColumn(_PART, F.spark_partition_id()), "ranged")
 
     running = (Window.partitionBy(_PART, _KEY).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -5,9 +5,9 @@ A round decides every undecided document whose outcome is already fixed by
 the decided ones; the earliest undecided document is always among them, so
 each round makes progress, and in practice a handful of rounds decide all.
 
-The status table (seq -> 'A' accepted, 'R' rejected, 'U' undecided) is cut
-from its lineage after every round with ``checkpoint()`` into the session's
-shared checkpoint folder, so plans stay short and a lost executor only
+The status table (seq -> 'A' accepted, 'R' rejected, 'U' undecided) is
+written after every round as a Parquet table in the session's shared
+checkpoint folder and read back, so plans stay short and a lost executor only
 recomputes the last round.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import checkpoint_dir
+from stockroom.session import materialize
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
@@ -34,10 +34,14 @@ def settle(status: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds
     turned into 'A' or 'R' (same columns). The count of undecided rows is the
     only value brought to the driver each round.
     """
-    checkpoint_dir(status.sparkSession)
-    current = status.checkpoint(eager=True)
+    current = materialize(status, "round-status")
     for _ in range(max_rounds):
         if current.where(F.col("status") == UNDECIDED).limit(1).count() == 0:
             return current
-        current = step(current).checkpoint(eager=True)
+        current = materialize(step(current), "round-status")
     raise TooManyRounds(f"documents still undecided after {max_rounds} rounds")
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise a round input once, so rounds do not re-derive it."""
+    return materialize(df, "round-input")

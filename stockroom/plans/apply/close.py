@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.prefix import running_sums
-from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, settle
+from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, pinned, settle
 from stockroom.plans.apply.common import ApplyResult, documents_of, first_failing, role_in, user_roles, verdicts
 from stockroom.schema import ROLE_ADMIN, ROLE_CUSTOMER, ROLE_EMPLOYEE, STATUS_CLOSED, STATUS_REFUSED
 from stockroom.sources.tables import State
@@ -78,12 +78,15 @@ def close_dispatches(state: State, doc_log: DataFrame) -> ApplyResult:
                              | (F.col("booked").isNotNull() & (F.col("booked") != F.col("amount")))
                              | F.col("amount").isNull() | (F.col("amount") < 0) | F.col("date").isNull())
     per_doc = lines.groupBy("seq").agg(F.max("static_bad").alias("lines_bad"), F.count(F.lit(1)).alias("n_lines"))
-    heads = heads.join(per_doc, "seq", "left").withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+    heads = pinned(heads.join(per_doc, "seq", "left").withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+                   .drop("lines"))
+    lines = pinned(lines)
 
     cands = heads.where(F.col("header_reason").isNull() & ~F.coalesce("lines_bad", F.lit(False))
                         & (F.col("n_lines") > 0)).select("seq", "dispatch_id")
-    needs = (lines.join(cands.select("seq"), "seq", "left_semi")
-             .groupBy("seq", "barcode").agg(F.sum("amount").cast("bigint").alias("need"), F.first("stock0").alias("stock0")))
+    needs = pinned(lines.join(cands.select("seq"), "seq", "left_semi")
+                   .groupBy("seq", "barcode").agg(F.sum("amount").cast("bigint").alias("need"),
+                                                  F.first("stock0").alias("stock0")))
     status = cands.withColumn("status", F.lit(UNDECIDED))
 
     def step(cur: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, settle
+from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, pinned, settle
 from stockroom.plans.apply.common import ApplyResult, documents_of, first_failing, verdicts
 from stockroom.sources.tables import State
 
@@ -52,12 +52,13 @@ def edit_products(state: State, doc_log: DataFrame) -> ApplyResult:
               ("bad_value", F.col("name").isNull() | F.col("price").isNull())]
     after = [("no_description", F.col("description").isNull())]
     j = j.withColumn("pre_reason", first_failing(before)).withColumn("post_reason", first_failing(after))
+    j = pinned(j)
     valid = j.where(F.col("pre_reason").isNull())
     cands = valid.where(F.col("post_reason").isNull()).select("seq", "id", "name")
 
     stored = p.select("id", "name")
-    holders = (stored.select("name", F.col("id").alias("holder"))
-               .unionByName(cands.select("name", F.col("id").alias("holder"))).distinct())
+    holders = pinned(stored.select("name", F.col("id").alias("holder"))
+                     .unionByName(cands.select("name", F.col("id").alias("holder"))).distinct())
     # Edits whose name no other product can hold are never name_taken.
     contested_names = (holders.groupBy("name").agg(F.countDistinct("holder").alias("n"))
                        .where(F.col("n") > 1).select("name"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.operators.prefix import running_sums
-from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, settle
+from stockroom.operators.rounds import ACCEPTED, REJECTED, UNDECIDED, pinned, settle
 from stockroom.plans.apply.common import (ApplyResult, documents_of, first_failing, role_in, user_roles,
                                           verdicts, with_new_ids)
 from stockroom.schema import ROLE_ADMIN, ROLE_EMPLOYEE, ROLE_SUPPLIER, SHIPMENT_STATUS_ACCEPTED
@@ -93,18 +93,30 @@ def receive_shipments(state: State, doc_log: DataFrame) -> ApplyResult:
     doc_lines = lines.groupBy("seq").agg(
         F.max(F.col("bad_line") | F.col("repeated") | F.col("dup_name_in_doc")).alias("line_static_bad"),
         F.max(F.col("description").isNull()).alias("no_description"))
-    heads = heads.join(doc_lines, "seq", "left")
+    heads = pinned(heads.join(doc_lines, "seq", "left").drop("lines"))
+    lines = pinned(lines)
 
     cand_docs = heads.where(
         F.col("header_reason").isNull() & ~F.coalesce("line_static_bad", F.lit(False))
         & F.col("date").isNotNull() & F.col("date_stored").isNull()
         & ~F.coalesce("no_description", F.lit(False))).select("seq", "date")
-    cand_lines = (lines.join(cand_docs.select("seq"), "seq", "left_semi").where("nonstored")
-                  .select("seq", "line_no", "barcode", "name", "dup_name_in_doc"))
+    # A non-stored barcode can only be created by a line whose name is not stored.
+    # If no candidate line offers one, every line with that barcode stays new and
+    # its stored name is taken: those documents are rejected without waiting.
+    new_lines = (lines.join(cand_docs.select("seq"), "seq", "left_semi").where("nonstored")
+                 .join(stored_names, "name", "left"))
+    creatable = new_lines.where(F.col("name_stored").isNull()).select("barcode").distinct()
+    doomed = (new_lines.where(F.col("name_stored")).join(creatable, "barcode", "left_anti")
+              .select("seq").distinct())
+    cand_docs = pinned(cand_docs.join(doomed, "seq", "left_anti"))
+    cand_lines = pinned(lines.join(cand_docs.select("seq"), "seq", "left_semi").where("nonstored")
+                        .select("seq", "line_no", "barcode", "name", "dup_name_in_doc"))
     static_keys = (cand_docs.select("seq", F.concat(F.lit("d:"), "date").alias("key"))
                    .unionByName(cand_lines.select("seq", F.concat(F.lit("b:"), "barcode").alias("key")))
                    .unionByName(cand_lines.select("seq", F.concat(F.lit("n:"), "name").alias("key")))
                    .distinct())
+    static_keys = pinned(static_keys)
+    stored_names = pinned(stored_names)
     status = cand_docs.withColumn("status", F.lit(UNDECIDED))
 
     def step(cur: DataFrame) -> DataFrame:

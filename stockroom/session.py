@@ -69,3 +69,15 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
+
+    Used to cut lineage between rounds of iterative jobs: the result is a plain
+    file scan, so neither the plan nor its derived constraints grow from round
+    to round, and a lost executor only re-reads the written files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
