@@ -9,11 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import activity, documents, marts, quality, reports, sketches, stock
-from stockroom.plans.apply import close, edits, receive, simple
+from stockroom.operators import publish
+from stockroom.plans.apply import close, edits, log, receive, simple
+from stockroom.session import checkpoint_dir
 from stockroom.sources import documents as document_log
 from stockroom.sources.tables import read_doc_log
 from stockroom.sources.tables import load_state
 
+import datetime as _dt
+import hashlib
+import uuid
+
+# One day of seq: seq counts microseconds of submission time.
+SEQ_DAY = 86_400_000_000
+# Segment width of the resumable log apply: half a month of seq.
+RESUME_SEGMENT_WIDTH = 16 * SEQ_DAY
+
+
+def publish_root(spark: SparkSession, purpose: str) -> str:
+    """Folder for published state versions, below the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/stockroom/{purpose}"
+
+
 # Defaults for the parameterised lookups: the store's built-in admin login and
 # its first dispatch id.
 DEFAULT_LOGIN = "admin"
@@ -255,3 +272,24 @@ def product_history_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_history_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.shipment_history_mart(load_state(spark, folder), marts.load_time())
+
+
+def snapshot_state(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
+    version = version or _dt.datetime.now(_dt.timezone.utc).strftime("snapshot-%Y%m%dT%H%M%S")
+    return publish.snapshot_state(load_state(spark, folder), publish_root(spark, "snapshots"), version)
+
+
+def document_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return log.document_verdict_summary(load_state(spark, folder), read_doc_log(spark, folder))
+
+
+def apply_document_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or publish_root(spark, f"log-{uuid.uuid4().hex[:12]}")
+    return log.apply_document_log(load_state(spark, folder), read_doc_log(spark, folder), root)
+
+
+def resume_document_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply the log in half-month segments under a root named after ``folder``; reruns resume."""
+    root = root or publish_root(spark, "resume-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
+    return log.apply_document_log(load_state(spark, folder), read_doc_log(spark, folder), root,
+                                  segment_width=RESUME_SEGMENT_WIDTH)
