@@ -12,6 +12,8 @@ from stockroom.plans import activity, documents, marts, quality, reports, sketch
 from stockroom.operators import publish
 from stockroom.plans.apply import close, edits, log, receive, simple
 from stockroom.session import checkpoint_dir
+from stockroom.sources.tables import table_path
+from stockroom.streaming import log_stream
 from stockroom.sources import documents as document_log
 from stockroom.sources.tables import read_doc_log
 from stockroom.sources.tables import load_state
@@ -293,3 +295,26 @@ def resume_document_log(spark: SparkSession, folder: str, root: str | None = Non
     root = root or publish_root(spark, "resume-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
     return log.apply_document_log(load_state(spark, folder), read_doc_log(spark, folder), root,
                                   segment_width=RESUME_SEGMENT_WIDTH)
+
+
+def stream_ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest stream over the log to completion and return the landed raw table."""
+    root = publish_root(spark, f"ingest-{uuid.uuid4().hex[:12]}")
+    log_stream.ingest_documents(spark, table_path(folder, "doc_log"), f"{root}/raw", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/raw").select("seq", "kind", "source", "received_at", "payload",
+                                                    "received_day")
+
+
+def stream_hourly_document_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = publish_root(spark, f"hourly-{uuid.uuid4().hex[:12]}")
+    name = "hourly_counts_" + uuid.uuid4().hex[:8]
+    log_stream.hourly_document_counts(spark, table_path(folder, "doc_log"), name, f"{root}/_checkpoint")
+    return spark.table(name)
+
+
+def stream_document_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the log as a stream (one published version per micro-batch); returns all verdicts."""
+    root = publish_root(spark, f"stream-{uuid.uuid4().hex[:12]}")
+    log_stream.apply_stream(spark, load_state(spark, folder), table_path(folder, "doc_log"), root,
+                            f"{root}/_checkpoint")
+    return log_stream.stream_verdicts(spark, root)
