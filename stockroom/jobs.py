@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, documents, marts, quality, reports, sketches, stock
+from stockroom.plans import activity, allocation, documents, forecast, marts, quality, reports, sketches, stock
 from stockroom.operators import publish
 from stockroom.plans.apply import close, edits, log, receive, simple
 from stockroom.session import checkpoint_dir
@@ -318,3 +318,15 @@ def stream_document_log(spark: SparkSession, folder: str) -> DataFrame:
     log_stream.apply_stream(spark, load_state(spark, folder), table_path(folder, "doc_log"), root,
                             f"{root}/_checkpoint")
     return log_stream.stream_verdicts(spark, root)
+
+
+def open_dispatch_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    return allocation.open_dispatch_allocation(load_state(spark, folder))
+
+
+def product_state_from_history(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.product_state_from_history(load_state(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.product_demand_forecast(load_state(spark, folder))
