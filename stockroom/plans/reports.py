@@ -22,6 +22,20 @@ def _people(users: DataFrame, prefix: str, key: str, short_pat: str = "pat") ->
                         F.col("patronymic").alias(f"{prefix}_{short_pat}"))
 
 
+def _name_parties(df: DataFrame, state: State) -> DataFrame:
+    """Left-join employee, customer and status names onto rows with emp_id, customer_id, status_id.
+
+    Only the employee may be missing (open dispatches), so only that join
+    routes its null keys around the shuffle; customer and status are never null.
+    """
+    emp = _people(state.users, "emp", "emp_uid")
+    cust = _people(state.users, "customer", "cust_uid")
+    status = state.dispatch_status.select(F.col("id").alias("st_id"), F.col("name").alias("status_name"))
+    out = left_join_on_nullable(df, emp, "emp_id", "emp_uid")
+    out = out.join(cust, out["customer_id"] == cust["cust_uid"], "left")
+    return out.join(status, out["status_id"] == status["st_id"], "left")
+
+
 def user_info_by_login(state: State, login: str) -> DataFrame:
     """Profile and role of every user whose login equals ``login`` exactly.
 
@@ -45,10 +59,7 @@ def dispatches_report(state: State) -> DataFrame:
     """Every dispatch with employee, customer and status names (dispatch_date is date_create)."""
     d = state.dispatch.select(F.col("id").alias("dispatch_id"), F.col("employee_id").alias("emp_id"),
                               "status_id", F.col("date_create").alias("dispatch_date"), "customer_id")
-    d = left_join_on_nullable(d, _people(state.users, "emp", "emp_uid"), "emp_id", "emp_uid")
-    d = left_join_on_nullable(d, _people(state.users, "customer", "cust_uid"), "customer_id", "cust_uid")
-    status = state.dispatch_status.select(F.col("id").alias("st_id"), F.col("name").alias("status_name"))
-    d = left_join_on_nullable(d, status, "status_id", "st_id")
+    d = _name_parties(d, state)
     return d.select("dispatch_id", "emp_id", "emp_surname", "emp_name", "emp_pat", "status_id",
                     "status_name", "dispatch_date", "customer_id", "customer_surname",
                     "customer_name", "customer_pat")
@@ -58,10 +69,7 @@ def dispatch_history_report(state: State) -> DataFrame:
     """Every dispatch history event with employee, customer and status names; no row dropped."""
     h = state.dispatch_history.select("dispatch_id", F.col("date").alias("dispatch_date"),
                                       F.col("employee_id").alias("emp_id"), "status_id", "customer_id")
-    h = left_join_on_nullable(h, _people(state.users, "emp", "emp_uid"), "emp_id", "emp_uid")
-    h = left_join_on_nullable(h, _people(state.users, "customer", "cust_uid"), "customer_id", "cust_uid")
-    status = state.dispatch_status.select(F.col("id").alias("st_id"), F.col("name").alias("status_name"))
-    h = left_join_on_nullable(h, status, "status_id", "st_id")
+    h = _name_parties(h, state)
     return h.select("dispatch_id", "dispatch_date", "emp_id", "emp_surname", "emp_name", "emp_pat",
                     "status_id", "status_name", "customer_id", "customer_surname", "customer_name",
                     "customer_pat")
