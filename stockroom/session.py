@@ -40,14 +40,16 @@ def build_session(master: str = "local[*]", app_name: str = "stockroom",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when a session has none
-    (a local run or a test) a fresh folder is made and set, so that every
-    intermediate table still lives in one known place.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session
+    (a test or a laptop run) without one gets a fresh local folder; a cluster
+    session without one is an error, since executors cannot share a local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="stockroom-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -4,7 +4,7 @@
   arrival, one row per seq. Each micro-batch is deduplicated in itself and
   against the rows already landed for the same arrival days (copies of a seq
   are identical rows, so they share the day partition; the anti-join reads
-  only those partitions). A batch replayed after a restart therefore adds
+  only those day folders). A batch replayed after a restart therefore adds
   nothing twice, and no row is dropped for lateness because no watermark is
   used: the landed table is the deduplication state.
 * ``hourly_document_counts``: documents per kind per hour of arrival; repeated
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from stockroom.operators.publish import completed_versions, publish, read_version
 from stockroom.plans.apply.log import apply_segment, published_verdicts
@@ -46,6 +45,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(DOC_LOG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -66,13 +70,14 @@ def ingest_documents(spark: SparkSession, source: str, sink: str, checkpoint: st
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["seq"]).withColumn("received_day", F.to_date("received_at"))
-        try:
-            landed = spark.read.parquet(sink).select("seq", "received_day")
-            days = rows.select("received_day").distinct()
-            seen = landed.join(F.broadcast(days), "received_day", "left_semi").select("seq")
+        # Copies of a seq share its arrival day, so only the batch's day folders
+        # of the landed table can hold them; the day list of one batch is small.
+        days = [r["received_day"] for r in rows.select("received_day").distinct().collect()]
+        folders = [f"{sink}/received_day={d.isoformat()}" for d in days if d is not None]
+        folders = [f for f in folders if _exists(spark, f)]
+        if folders:
+            seen = spark.read.option("basePath", sink).parquet(*folders).select("seq")
             rows = rows.join(seen, "seq", "left_anti")
-        except AnalysisException:
-            pass
         rows.write.mode("append").partitionBy("received_day").parquet(sink)
 
     writer = read_log_stream(spark, source).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
