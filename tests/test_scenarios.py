@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from stockroom import jobs
 from tests.replay import read, replay
