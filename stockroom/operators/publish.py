@@ -2,11 +2,14 @@
 
 Layout under a root folder:
 
-* ``<root>/<version>-<attempt>/<table>.parquet``: one full copy of every
-  state table per version; ``attempt`` is unique per write, so a retry after
-  a crash never writes into the folder of an earlier attempt;
+* ``<root>/<version>-<attempt>/<table>.parquet``: the rows a version adds;
+  ``attempt`` is unique per write, so a retry after a crash never writes into
+  the folder of an earlier attempt. A table that was replaced is written
+  whole; a table that only had rows appended is written as just those rows
+  and keeps the paths of its earlier rows; an untouched table is not written;
 * ``<root>/_catalog``: an append-only Parquet table with one row per table of
-  every *complete* version (version, table_name, rows, folder, published_at).
+  every *complete* version (version, table_name, rows, folder, paths,
+  published_at), where ``paths`` are all Parquet paths that make up the table.
   Rows are appended only after every table of the version is written, so a
   version is visible exactly when it is complete. Earlier versions stay
   readable.
@@ -16,15 +19,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from stockroom.schema import STATE_TABLES
-from stockroom.sources.tables import State, load_state, table_path
+from stockroom.sources.tables import State, load_state_from_paths, table_path
 
-CATALOG_SCHEMA = "version string, table_name string, rows bigint, folder string, published_at timestamp"
+CATALOG_SCHEMA = ("version string, table_name string, rows bigint, folder string, paths array<string>, "
+                  "published_at timestamp")
 
 
 def _catalog_path(root: str) -> str:
@@ -39,24 +44,41 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], CATALOG_SCHEMA)
 
 
-def publish(state: State, root: str, version: str, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write every state table (and ``extra`` tables) under a new version; return (table_name, rows)."""
+def publish(state: State, root: str, version: str, extra: dict[str, DataFrame] | None = None,
+            full: bool = False) -> DataFrame:
+    """Publish the state (and ``extra`` tables) as a new complete version; return (table_name, rows).
+
+    With ``full`` every table is copied whole into the version's folder.
+    """
     spark = state.users.sparkSession
     folder = f"{root.rstrip('/')}/{version}-{uuid.uuid4().hex[:12]}"
-    tables = {**state.tables(), **(extra or {})}
-    counts = []
-    for name, df in tables.items():
+    entries = []
+    for name, df in state.tables().items():
+        target = table_path(folder, name)
+        known = None if full else state.origin.get(name)
+        if known is None:
+            df.write.mode("errorifexists").parquet(target)
+            paths = [target]
+        elif state.deltas.get(name):
+            reduce(DataFrame.unionByName, state.deltas[name]).write.mode("errorifexists").parquet(target)
+            paths = [*known, target]
+        else:
+            paths = list(known)
+        entries.append((name, paths))
+    for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(table_path(folder, name))
-        counts.append((name, spark.read.parquet(table_path(folder, name)).count()))
+        entries.append((name, [table_path(folder, name)]))
+    # Row counts come from the Parquet footers of the written files.
+    counts = [(name, paths, spark.read.parquet(*paths).count()) for name, paths in entries]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = spark.createDataFrame([(version, n, c, folder, now) for n, c in counts], CATALOG_SCHEMA)
+    rows = spark.createDataFrame([(version, n, c, folder, p, now) for n, p, c in counts], CATALOG_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(_catalog_path(root))
     return rows.select("table_name", "rows")
 
 
 def snapshot_state(state: State, root: str, version: str) -> DataFrame:
-    """Publish the eleven state tables unchanged as one new complete version."""
-    return publish(state, root, version)
+    """Publish the eleven state tables unchanged, each copied whole, as one new complete version."""
+    return publish(state, root, version, full=True)
 
 
 def version_folder(spark: SparkSession, root: str, version: str | None = None) -> str | None:
@@ -69,16 +91,25 @@ def version_folder(spark: SparkSession, root: str, version: str | None = None) -
     return row[0]["folder"] if row else None
 
 
+def version_paths(spark: SparkSession, root: str, version: str | None = None) -> dict[str, list[str]]:
+    """Table -> Parquet paths of a complete version (the latest when ``version`` is None)."""
+    folder = version_folder(spark, root, version)
+    if folder is None:
+        return {}
+    rows = read_catalog(spark, root).where(F.col("folder") == folder).select("table_name", "paths").collect()
+    return {r["table_name"]: list(r["paths"]) for r in rows}
+
+
 def completed_versions(spark: SparkSession, root: str) -> set[str]:
     """Names of complete versions (one small row per version)."""
     return {r["version"] for r in read_catalog(spark, root).select("version").distinct().collect()}
 
 
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> State:
-    folder = version_folder(spark, root, version)
-    if folder is None:
+    paths = version_paths(spark, root, version)
+    if not paths:
         raise FileNotFoundError(f"no complete version {version or ''} under {root}")
-    return load_state(spark, folder)
+    return load_state_from_paths(spark, paths)
 
 
 def state_tables() -> tuple[str, ...]:

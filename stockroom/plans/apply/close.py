@@ -161,7 +161,5 @@ def _close_effects(state: State, judged: DataFrame, lines: DataFrame) -> State:
                     .select(*state.dispatch.columns))
     dh = acc_lines.select("date", F.col("emp_id").alias("employee_id"), F.lit(STATUS_CLOSED).alias("status_id"),
                           F.col("doc_customer").alias("customer_id"), "dispatch_id")
-    return state.with_tables(
-        products=products_out, dispatch=dispatch_out,
-        product_history=state.product_history.unionByName(ph),
-        dispatch_history=state.dispatch_history.unionByName(dh))
+    return (state.with_tables(products=products_out, dispatch=dispatch_out)
+            .append("product_history", ph).append("dispatch_history", dh))

@@ -97,5 +97,5 @@ def edit_products(state: State, doc_log: DataFrame) -> ApplyResult:
     hist = (acc_docs.join(p.select("id", "amount", "barcode"), "id", "inner")
             .select(F.col("id").alias("product_id"), "name", "description", "amount", "price", "barcode",
                     F.lit(False).alias("is_delete")))
-    return ApplyResult(verdicts(judged), state.with_tables(
-        products=products_out, product_history=state.product_history.unionByName(hist)))
+    return ApplyResult(verdicts(judged),
+                       state.with_tables(products=products_out).append("product_history", hist))

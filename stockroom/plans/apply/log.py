@@ -28,7 +28,7 @@ from stockroom.plans.apply import close, edits, receive, simple
 from stockroom.schema import DOCUMENT_KINDS
 from stockroom.session import materialize
 from stockroom.sources.documents import dedupe_documents
-from stockroom.sources.tables import State, table_path
+from stockroom.sources.tables import State
 
 APPLY_ORDER = (
     ("user", simple.register_users),
@@ -107,10 +107,12 @@ def apply_document_log(state: State, doc_log: DataFrame, root: str, segment_widt
 
 
 def published_verdicts(spark, root: str, versions: list[str]) -> DataFrame:
+    """The verdicts stored with the given versions (one small catalog row per version is read)."""
     cat = (read_catalog(spark, root).where(F.col("table_name") == "verdicts")
-           .where(F.col("version").isin(*versions)).groupBy("version").agg(F.max_by("folder", "published_at").alias("folder")))
-    folders = [r["folder"] for r in cat.collect()]
-    if not folders:
+           .where(F.col("version").isin(*versions)).groupBy("version")
+           .agg(F.max_by("paths", "published_at").alias("paths")))
+    paths = [p for r in cat.collect() for p in r["paths"]]
+    if not paths:
         return spark.createDataFrame([], "seq bigint, kind string, accepted boolean, reason string")
-    return spark.read.parquet(*[table_path(f, "verdicts") for f in folders])
+    return spark.read.parquet(*paths)
 

@@ -210,9 +210,6 @@ def _receive_effects(state: State, judged: DataFrame, lines: DataFrame) -> State
     ph = placed.select("product_id", F.col("p_name").alias("name"), F.col("p_description").alias("description"),
                        (F.coalesce("opening", F.lit(0)) + F.col("added_through")).cast("int").alias("amount"),
                        F.col("p_price").alias("price"), "barcode", F.lit(False).alias("is_delete"))
-    return state.with_tables(
-        products=products_out,
-        shipments=state.shipments.unionByName(new_shipments),
-        products_shipments=state.products_shipments.unionByName(ps),
-        shipment_history=state.shipment_history.unionByName(sh),
-        product_history=state.product_history.unionByName(ph))
+    return (state.with_tables(products=products_out)
+            .append("shipments", new_shipments).append("products_shipments", ps)
+            .append("shipment_history", sh).append("product_history", ph))

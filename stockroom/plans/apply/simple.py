@@ -38,7 +38,7 @@ def register_users(state: State, doc_log: DataFrame) -> ApplyResult:
     accepted = with_new_ids(judged.where(F.col("reason").isNull()), state.users, ["seq"], "id")
     new_users = accepted.select("id", "surname", "name", "patronymic", "login", "password", "access",
                                 F.lit(False).alias("is_delete"))
-    return ApplyResult(verdicts(judged), state.with_tables(users=state.users.unionByName(new_users)))
+    return ApplyResult(verdicts(judged), state.append("users", new_users))
 
 
 def change_user_roles(state: State, doc_log: DataFrame) -> ApplyResult:
@@ -83,8 +83,8 @@ def delete_products(state: State, doc_log: DataFrame) -> ApplyResult:
     products_out = (p.join(deleted_ids, "id", "left")
                     .withColumn("is_delete", F.col("is_delete") | F.coalesce("_del", F.lit(False)))
                     .select(*p.columns))
-    return ApplyResult(verdicts(judged), state.with_tables(
-        products=products_out, product_history=state.product_history.unionByName(hist)))
+    return ApplyResult(verdicts(judged),
+                       state.with_tables(products=products_out).append("product_history", hist))
 
 
 def refuse_dispatches(state: State, doc_log: DataFrame) -> ApplyResult:
@@ -122,8 +122,8 @@ def refuse_dispatches(state: State, doc_log: DataFrame) -> ApplyResult:
                     .withColumn("status_id", F.when(F.col("_hit"), F.lit(STATUS_REFUSED)).otherwise(F.col("status_id")))
                     .withColumn("employee_id", F.when(F.col("_hit"), F.col("_emp")).otherwise(F.col("employee_id")))
                     .select(*state.dispatch.columns))
-    return ApplyResult(verdicts(judged), state.with_tables(
-        dispatch=dispatch_out, dispatch_history=state.dispatch_history.unionByName(hist)))
+    return ApplyResult(verdicts(judged),
+                       state.with_tables(dispatch=dispatch_out).append("dispatch_history", hist))
 
 
 def open_dispatches(state: State, doc_log: DataFrame) -> ApplyResult:
@@ -172,7 +172,5 @@ def open_dispatches(state: State, doc_log: DataFrame) -> ApplyResult:
     booked = acc_lines.select("dispatch_id", "product_id", F.col("amount").alias("product_amount"))
     hist = acc_lines.select("date", F.lit(None).cast("bigint").alias("employee_id"),
                             F.lit(STATUS_OPEN).alias("status_id"), "customer_id", "dispatch_id")
-    return ApplyResult(verdicts(judged), state.with_tables(
-        dispatch=state.dispatch.unionByName(new_dispatch),
-        product_dispatch=state.product_dispatch.unionByName(booked),
-        dispatch_history=state.dispatch_history.unionByName(hist)))
+    return ApplyResult(verdicts(judged), state.append("dispatch", new_dispatch)
+                       .append("product_dispatch", booked).append("dispatch_history", hist))

@@ -7,7 +7,7 @@ folder can be read back with the same call.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class State:
-    """The eleven state tables as DataFrames."""
+    """The eleven state tables as DataFrames.
+
+    ``origin`` maps a table to the Parquet paths it was read from, and
+    ``deltas`` to the rows appended to it since; publishing then writes only
+    those rows for an append-only table. Replacing a table drops both.
+    """
 
     access_roles: DataFrame
     dispatch_status: DataFrame
@@ -43,17 +48,39 @@ class State:
     product_dispatch: DataFrame
     dispatch_history: DataFrame
     product_history: DataFrame
+    origin: dict = field(default_factory=dict)
+    deltas: dict = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in STATE_TABLES}
 
     def with_tables(self, **changed: DataFrame) -> "State":
-        return replace(self, **changed)
+        """Replace whole tables (they will be written in full when published)."""
+        origin = {k: v for k, v in self.origin.items() if k not in changed}
+        deltas = {k: v for k, v in self.deltas.items() if k not in changed}
+        return replace(self, origin=origin, deltas=deltas, **changed)
+
+    def append(self, name: str, rows: DataFrame) -> "State":
+        """Append rows to a table, remembering them as the table's delta."""
+        table = getattr(self, name).unionByName(rows)
+        deltas = {**self.deltas, name: (*self.deltas.get(name, ()), rows)}
+        return replace(self, deltas=deltas, **{name: table})
 
 
 def load_state(spark: SparkSession, folder: str) -> State:
     """Lazily read every state table of a folder (nothing is scanned until used)."""
-    return State(**{name: read_table(spark, folder, name) for name in STATE_TABLES})
+    return State(**{name: read_table(spark, folder, name) for name in STATE_TABLES},
+                 origin={name: (table_path(folder, name),) for name in STATE_TABLES})
+
+
+def load_state_from_paths(spark: SparkSession, paths: dict[str, tuple[str, ...]]) -> State:
+    """Read every state table from its list of Parquet paths (a published version)."""
+    tables = {}
+    for name in STATE_TABLES:
+        df = spark.read.parquet(*paths[name])
+        schema = TABLE_SCHEMAS[name]
+        tables[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return State(**tables, origin={name: tuple(paths[name]) for name in STATE_TABLES})
 
 
 def read_doc_log(spark: SparkSession, folder: str) -> DataFrame:
