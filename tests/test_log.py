@@ -51,3 +51,21 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, small):
     n_docs = doc_log.where(F.col("kind").isin("shipment", "open", "close", "refuse", "edit", "delete", "role",
                                                "user")).dropDuplicates(["seq"]).count()
     assert full.count() == n_docs
+
+
+def test_publish_writes_only_appended_rows(spark, odd):
+    from stockroom.operators.publish import publish
+    from stockroom.plans.apply import simple
+
+    state = load_state(spark, odd)
+    result = simple.refuse_dispatches(state, read_doc_log(spark, odd))
+    root = tempfile.mkdtemp(prefix="delta-")
+    publish(result.state, root, "v1")
+    catalog = {r.table_name: r for r in read_catalog(spark, root).collect()}
+    assert catalog["users"].paths == [f"{odd}/users.parquet"]
+    assert len(catalog["dispatch_history"].paths) == 2
+    assert catalog["dispatch_history"].paths[0] == f"{odd}/dispatch_history.parquet"
+    assert len(catalog["dispatch"].paths) == 1 and catalog["dispatch"].paths[0].startswith(root)
+    again = read_version(spark, root, "v1")
+    for name, df in result.state.tables().items():
+        assert catalog[name].rows == df.count() == getattr(again, name).count()
