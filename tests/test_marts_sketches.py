@@ -24,8 +24,8 @@ def test_marts_write_day_partitions_and_prune(spark, small):
     out = tempfile.mkdtemp(prefix="marts-")
     paths = marts.load_marts(load_state(spark, small), out, AT)
     marts.load_marts(load_state(spark, small), out, AT + dt.timedelta(days=1))
-    assert sorted(os.listdir(paths["product_history"]))[:2] == ["_SUCCESS", "day=20250701"] or \
-        "day=20250701" in os.listdir(paths["product_history"])
+    days = {d for d in os.listdir(paths["product_history"]) if d.startswith("day=")}
+    assert days == {"day=20250701", "day=20250702"}
     one_day = marts.history_scan(spark, paths["product_history"], AT, AT + dt.timedelta(hours=1))
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "day" in plan
