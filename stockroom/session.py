@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Every date text in the store is UTC; timestamps are read and shown in UTC.
 SESSION_TIME_ZONE = "UTC"
@@ -37,6 +39,21 @@ def build_session(master: str = "local[*]", app_name: str = "stockroom",
     return spark
 
 
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for jobs that run its functions in tasks."""
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="stockroom-code-"), "stockroom"), "zip",
+                                      os.path.dirname(package), os.path.basename(package))
+        context.addPyFile(archive)
+        _shared_with.add(context.applicationId)
+
+
+#: Applications whose executors have the package.
+_shared_with: set[str] = set()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -59,27 +76,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder for one intermediate table."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-_counter = _count()
-
-
-def materialize(df, name: str = "table"):
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
 
     Used to cut lineage between rounds of iterative jobs: the result is a plain
     file scan, so neither the plan nor its derived constraints grow from round
-    to round, and a lost executor only re-reads the written files.
+    to round, and a lost executor only re-reads the written files. Pass the
+    result to ``discard`` once nothing will read it any more.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _written.add(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._scratch_path = path
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Delete the files of tables that ``materialize`` wrote in this run; other tables are left alone."""
+    for table in tables:
+        path = getattr(table, "_scratch_path", None)
+        if path in _written:
+            _written.remove(path)
+            jvm = table.sparkSession._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+
+
+#: Paths written by ``materialize`` in this process, the only ones ``discard`` may delete.
+_written: set[str] = set()
