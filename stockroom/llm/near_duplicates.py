@@ -14,7 +14,8 @@ plain scheme would compute a band each. The steps:
    after that all that are left are verified, so no candidate is passed over.
 
 Two documents of similarity 0.85 miss each other in all tables with probability
-1e-4, more similar ones far more rarely. A bucket is never held in one task:
+1e-4, and a pair right at the limit fails the comparison of MinHash values with
+probability 1e-3; more similar ones do either far more rarely. A bucket is never held in one task:
 blocks have at most ``BLOCK`` rows a side.
 
 Null and odd input: documents without words are linked with nothing. Rows
@@ -36,10 +37,12 @@ from stockroom.llm.packing import slices
 from stockroom.llm.shingles import minhashes, mixed, shingle_sets
 from stockroom.session import discard, materialize, share_code
 
-SIDE, BAND, VALUES = 8, 2, 64
+SIDE, BAND, VALUES = 8, 2, 256
 BLOCK = 1024
-#: Pairs whose MinHash values agree less than this are not verified; at similarity 0.8 that loses 1 in a million.
-LEAST_AGREEMENT = 0.55
+#: Pairs whose MinHash values agree less than asked for by this many standard deviations are not verified.
+DEVIATIONS = 3
+
+_BAND_BYTES = 4 * 2 * SIDE
 
 _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
                          ("set_b", pa.int64()), ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64())),
@@ -47,7 +50,11 @@ _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("s
 
 
 def signatures(documents: DataFrame, shingle: int) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of their set, left and right bands, MinHash values."""
+    """Per document: number of shingles, a 128-bit digest of their set, left and right bands, and a sketch.
+
+    The sketch (column values) has 4 bytes of every band, to tell which tables two documents share, and the
+    lowest byte of every MinHash value, to estimate their similarity.
+    """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 1, 1 << 21)):
@@ -57,30 +64,32 @@ def signatures(documents: DataFrame, shingle: int) -> DataFrame:
             if full:
                 values[full] = minhashes([sets[i] for i in full], VALUES)
             bands = values[:, :2 * SIDE * BAND].astype(np.uint64).reshape(-1, 2 * SIDE, BAND)
-            keys = mixed((bands[:, :, 0] << np.uint64(32)) | bands[:, :, 1]).view(np.int64)
+            keys = mixed((bands[:, :, 0] << np.uint64(32)) | bands[:, :, 1])
+            sketch = np.concatenate([(keys >> np.uint64(32)).astype("<u4").view(np.uint8), values.astype(np.uint8)], 1)
+            keys = keys.view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array([int(mixed(s, salt).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64())
                   for salt in (1, 2)),
                 pa.array(list(keys[:, :SIDE]), pa.list_(pa.int64())),
                 pa.array(list(keys[:, SIDE:]), pa.list_(pa.int64())),
-                pa.array([v.tobytes() for v in values], pa.binary())], schema=_SIGNATURES)
+                pa.array([v.tobytes() for v in sketch], pa.binary())], schema=_SIGNATURES)
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
         sign, "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>, values binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, VALUES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BAND_BYTES + VALUES)
 
 
-def _likely(pairs: DataFrame, values: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, values: DataFrame, least: float) -> DataFrame:
     """Add ``agreement`` of the MinHash values to pairs (a, b) and keep those that may be similar."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            share = (_matrix(batch.column(2)) == _matrix(batch.column(3))).mean(1)
-            kept = pa.array(share >= LEAST_AGREEMENT)
+            share = (_matrix(batch.column(2)) == _matrix(batch.column(3)))[:, _BAND_BYTES:].mean(1)
+            kept = pa.array(share >= least)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)],
                                              ["a", "b", "agreement"]).filter(kept)
 
@@ -114,56 +123,80 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("agreement", -F.col("b"))).alias("b"))
 
 
-def _across_components(members: DataFrame, components: DataFrame, values: DataFrame) -> DataFrame:
-    """Likely pairs of different components within the table buckets, found block by block."""
+def _agreeing(asks: np.ndarray, asked: np.ndarray, table: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row pairs of two sketches that agree at least so much and share no table before this one, with the agreement.
+
+    A pair meets in every table it shares; taking it only in the first keeps it single.
+    """
+    found = []
+    step = max(1, (1 << 23) // (VALUES * len(asked)))
+    asks_bands, asked_bands = (np.ascontiguousarray(m[:, :_BAND_BYTES]).view(np.uint32) for m in (asks, asked))
+    for start in range(0, len(asks), step):
+        share = (asks[start:start + step, None, _BAND_BYTES:] == asked[None, :, _BAND_BYTES:]).mean(2)
+        x, y = np.nonzero(share >= least)
+        bands = (asks_bands[x + start] == asked_bands[y]).reshape(-1, 2, SIDE).argmax(2)
+        first = bands[:, 0] * SIDE + bands[:, 1] == table
+        found.append((x[first] + start, y[first], share[x, y][first]))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
+
+def _across_components(members: DataFrame, components: DataFrame, values: DataFrame, least: float,
+                       best: bool) -> DataFrame:
+    """Likely pairs (a, b) of different components within the table buckets, found block by block.
+
+    With ``best``, a block gives only the likeliest partner of each ``a``.
+    """
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed_keys = (counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                            F.sum("n").alias("size"), F.max("n").alias("most"))
-                  .where("most < size"))
-    rows = placed.join(mixed_keys, "key").withColumn("asks", F.col("component") != F.col("main"))
-    # Askers are dealt to row blocks, all members to column blocks; each row block meets each column block.
-    askers = F.ceil((F.col("size") - F.col("most")) / BLOCK).cast("int")
-    others = F.ceil(F.col("size") / BLOCK).cast("int")
+    undecided = (counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                           F.sum("n").alias("size"), F.max("n").alias("most"))
+                 .where("most < size"))
+    rows = placed.join(undecided, "key").withColumn("outside", F.col("component") != F.col("main"))
+    # Rows outside the main component are dealt to row blocks, all to column blocks; each row block meets each
+    # column block.
+    high = F.ceil((F.col("size") - F.col("most")) / BLOCK).cast("int")
+    wide = F.ceil(F.col("size") / BLOCK).cast("int")
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
-    asking = rows.where("asks").select("key", own(askers).alias("i"), F.explode(every(others)).alias("j"), "id",
-                                       "component", F.lit(True).alias("asks"))
-    asked = rows.select("key", F.explode(every(askers)).alias("i"), own(others).alias("j"), "id", "component",
+    columns = ["table", "id", "component", "outside"]
+    asking = rows.where("outside").select("key", own(high).alias("i"), F.explode(every(wide)).alias("j"), *columns,
+                                          F.lit(True).alias("asks"))
+    asked = rows.select("key", F.explode(every(high)).alias("i"), own(wide).alias("j"), *columns,
                         F.lit(False).alias("asks"))
     blocks = asking.union(asked).join(values, "id").withColumn("block", F.xxhash64("key", "i", "j"))
 
-    def compare(ids: np.ndarray, comps: np.ndarray, asks: np.ndarray, sketch: np.ndarray):
-        a, b = np.flatnonzero(asks), np.flatnonzero(~asks)
-        for start in range(0, len(a), 64):
-            part = a[start:start + 64]
-            share = np.zeros((len(part), len(b)), np.float32)
-            for v in range(VALUES):
-                share += sketch[part, v][:, None] == sketch[b, v][None, :]
-            x, y = np.nonzero((share >= LEAST_AGREEMENT * VALUES) & (comps[part][:, None] != comps[b][None, :]))
-            yield ids[part[x]], ids[b[y]], share[x, y] / VALUES
-
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for table, last in _with_last(batches):
             table = table if held is None else pa.concat_tables([held, table])
             block = table.column("block").to_numpy()
-            edges = np.append(0, np.flatnonzero(np.diff(block)) + 1) if len(block) else np.zeros(0, int)
-            ends = np.append(edges[1:], len(block)) if len(edges) else edges
+            edges = np.append(0, np.flatnonzero(np.diff(block)) + 1)
             done = len(edges) if last else len(edges) - 1
-            ids, comps, asks = (table.column(c).to_numpy() for c in ("id", "component", "asks"))
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            ids, comps, outside, asks, number = (table.column(c).to_numpy() for c in (
+                "id", "component", "outside", "asks", "table"))
             sketch = _matrix(table.column("values"))
-            for start, end in zip(edges[:done], ends[:done], strict=True):
-                s = slice(start, end)
-                found += compare(ids[s], comps[s], asks[s], sketch[s])
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            for start, end in zip(edges[:done], np.append(edges[1:], len(block))[:done], strict=True):
+                mark = asks[start:end]
+                a, b = start + np.flatnonzero(mark), start + np.flatnonzero(~mark)
+                if not len(a) or not len(b):
+                    continue
+                x, y, share = _agreeing(sketch[a], sketch[b], number[start], least)
+                a, b = a[x], b[y]
+                # Two rows outside the main component ask each other; one of the two pairs is enough.
+                good = (comps[a] != comps[b]) & (best | ~outside[b] | (ids[a] < ids[b]))
+                a, b, share = a[good], b[good], share[good]
+                if best and len(a):
+                    order = np.lexsort((-share, a))
+                    first = order[np.append(True, np.diff(a[order]) != 0)]
+                    a, b, share = a[first], b[first], share[first]
+                found.append((ids[a], ids[b], share))
             held = table.slice(edges[done]) if done < len(edges) else None
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
                                              ["a", "b", "agreement"])
 
     return (blocks.repartition("block").sortWithinPartitions("block")
-            .select("block", "id", "component", "asks", "values")
-            .mapInArrow(search, "a long, b long, agreement double").distinct())
+            .select("block", *columns, "asks", "values").mapInArrow(search, "a long, b long, agreement double"))
 
 
 def _with_last(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
@@ -186,13 +219,15 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
         .agg(F.min("doc_id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"),
              F.first("values").alias("values")), "classes")
     values = classes.select("id", "values")
+    share = percent / 100
+    least = share - DEVIATIONS * (share * (1 - share) / VALUES) ** 0.5
     keyed = (classes.select("id", "right", F.posexplode("left").alias("i", "l"))
              .select("id", "i", "l", F.posexplode("right").alias("j", "r"))
-             .select("id", F.xxhash64("i", "l", "j", "r").alias("key")))
+             .select("id", F.xxhash64("i", "l", "j", "r").alias("key"), (F.col("i") * SIDE + F.col("j")).alias("table")))
     shared = keyed.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = materialize(keyed.join(shared, "key"), "members")
     stars = materialize(_likely(members.where("id <> center").select(F.col("id").alias("a"), F.col("center").alias("b"))
-                                .distinct(), values), "stars")
+                                .distinct(), values, least), "stars")
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
 
@@ -205,13 +240,18 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     sets = materialize(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
                        .join(wanted, "doc_id", "left_semi").mapInArrow(shingled, "id long, shingles binary"), "sets")
     links = materialize(_verified(_likeliest(stars), sets, percent), "verified")
-    for last in (False, True):
-        components = connected_components(links)
-        rest = materialize(_across_components(members, components, values), "rest")
-        more = materialize(_verified(rest if last else _likeliest(rest), sets, percent), "verified")
-        links = materialize(links.union(more), "verified")
+    best, components = True, connected_components(links)
+    while True:
+        rest = materialize(_across_components(members, components, values, least, best), "rest")
+        more = materialize(_verified(_likeliest(rest) if best else rest, sets, percent), "verified")
+        found = more.count()
+        if found:
+            links = materialize(links.union(more), "verified")
+            components = connected_components(links)
         discard(rest, more)
-    components = connected_components(links)
+        if not best:
+            break
+        best = found > 0  # once no likeliest pair is a link, all that are left are verified
     discard(members, stars, sets, links)
 
     found = (classes.join(components, "id", "left")
