@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.plans import activity, allocation, documents, forecast, marts, quality, reports, sketches, stock
 from stockroom.operators import publish
 from stockroom.plans.apply import close, edits, log, receive, simple
-from stockroom.session import checkpoint_dir
+from stockroom.plans.apply.common import ApplyResult
 from stockroom.sources.tables import table_path
 from stockroom.streaming import log_stream
 from stockroom.sources import documents as document_log
@@ -29,8 +29,22 @@ RESUME_SEGMENT_WIDTH = 16 * SEQ_DAY
 
 
 def publish_root(spark: SparkSession, purpose: str) -> str:
-    """Folder for published state versions, below the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/stockroom/{purpose}"
+    """Folder for published tables of one purpose, below the session's warehouse folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/stockroom/{purpose}"
+
+
+def _published(spark: SparkSession, purpose: str, result: ApplyResult) -> DataFrame:
+    """Publish the state after an apply job together with its verdicts as one version; return the verdicts."""
+    root = publish_root(spark, purpose)
+    version = f"{purpose}-{uuid.uuid4().hex}"
+    publish.publish(result.state, root, version, extra={"verdicts": result.verdicts})
+    return spark.read.parquet(*publish.version_paths(spark, root, version)["verdicts"])
+
+
+def _appended(spark: SparkSession, mart: str, rows: DataFrame) -> DataFrame:
+    """Append one load of a history mart to its day-partitioned table; return the load's rows."""
+    marts.append_mart(rows, f"{publish_root(spark, 'marts')}/{mart}")
+    return rows
 
 
 # Defaults for the parameterised lookups: the store's built-in admin login and
@@ -209,7 +223,10 @@ def parse_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return document_log.quarantine_documents(read_doc_log(spark, folder))
+    """Write the documents that no apply job can read to a table of their own and return them."""
+    path = f"{publish_root(spark, 'quarantine')}/{uuid.uuid4().hex}"
+    document_log.quarantine_documents(read_doc_log(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,47 +250,55 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receive_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    return receive.receive_shipments(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = receive.receive_shipments(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "receive-shipments", result)
 
 
 def open_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    return simple.open_dispatches(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = simple.open_dispatches(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "open-dispatches", result)
 
 
 def close_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    return close.close_dispatches(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = close.close_dispatches(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "close-dispatches", result)
 
 
 def refuse_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    return simple.refuse_dispatches(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = simple.refuse_dispatches(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "refuse-dispatches", result)
 
 
 def edit_products(spark: SparkSession, folder: str) -> DataFrame:
-    return edits.edit_products(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = edits.edit_products(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "edit-products", result)
 
 
 def delete_products(spark: SparkSession, folder: str) -> DataFrame:
-    return simple.delete_products(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = simple.delete_products(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "delete-products", result)
 
 
 def change_user_roles(spark: SparkSession, folder: str) -> DataFrame:
-    return simple.change_user_roles(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = simple.change_user_roles(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "change-user-roles", result)
 
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
-    return simple.register_users(load_state(spark, folder), read_doc_log(spark, folder)).verdicts
+    result = simple.register_users(load_state(spark, folder), read_doc_log(spark, folder))
+    return _published(spark, "register-users", result)
 
 
 def dispatch_history_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.dispatch_history_mart(load_state(spark, folder), marts.load_time())
+    return _appended(spark, "dispatch_history", marts.dispatch_history_mart(load_state(spark, folder), marts.load_time()))
 
 
 def product_history_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.product_history_mart(load_state(spark, folder), marts.load_time())
+    return _appended(spark, "product_history", marts.product_history_mart(load_state(spark, folder), marts.load_time()))
 
 
 def shipment_history_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.shipment_history_mart(load_state(spark, folder), marts.load_time())
+    return _appended(spark, "shipment_history", marts.shipment_history_mart(load_state(spark, folder), marts.load_time()))
 
 
 def snapshot_state(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
@@ -325,7 +350,16 @@ def open_dispatch_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_state_from_history(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.product_state_from_history(load_state(spark, folder))
+    return forecast.product_state_from_history(spark.read.parquet(table_path(folder, "product_snapshots")))
+
+
+def stock_at_time(spark: SparkSession, folder: str, at: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Stock per product at an instant (UTC)."""
+    return stock.stock_at_time(load_state(spark, folder), at.replace(tzinfo=at.tzinfo or _dt.timezone.utc))
+
+
+def supplier_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.supplier_fill_rate(load_state(spark, folder))
 
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ class ApplyResult:
 
 def documents_of(doc_log: DataFrame, kind: str) -> DataFrame:
     """Deduplicated, typed documents of one kind, with ``bad_json`` = not an object or a bad integer."""
-    parsed = parse_kind(dedupe_documents(doc_log), kind)
+    parsed = parse_kind(dedupe_documents(doc_log.where(F.col("kind") == kind)), kind)
     return parsed.withColumn("bad_json", ~F.col("valid_json") | F.col("bad_type"))
 
 

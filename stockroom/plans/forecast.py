@@ -9,31 +9,23 @@ from stockroom.plans.stock import stock_movements
 from stockroom.sources.tables import State
 
 
-def product_state_from_history(state: State) -> DataFrame:
-    """Each product's latest name, price, stock and deletion flag according to its history.
+def product_state_from_history(snapshots: DataFrame) -> DataFrame:
+    """Each product's latest name, price and stock, and whether it was ever deleted, from its timed snapshots.
 
-    History snapshots carry no time, so the latest one cannot be read from the
-    history alone. The store's rule that the last snapshot equals the product
-    row settles it: among a product's distinct snapshots, the one equal to the
-    stored row (name, price, amount, is_delete) is the latest. ``resolved`` is
-    false when no snapshot matches, which means a lost history row or a
-    manual change of the product row; the values are then null.
-    snapshots counts the product's history rows, distinct_states the distinct ones.
+    The latest snapshot has the largest recorded_at, then the largest snapshot_id. Nothing undoes a deletion,
+    though snapshots after it say false, so one that says true decides.
     """
-    h = state.product_history
-    per = h.groupBy("product_id").agg(F.count(F.lit(1)).alias("snapshots"),
-                                      F.countDistinct("name", "price", "amount", "is_delete").alias("distinct_states"))
-    stored = state.products.select(F.col("id").alias("product_id"), F.col("name").alias("s_name"),
-                                   F.col("price").alias("s_price"), F.col("amount").alias("s_amount"),
-                                   F.col("is_delete").alias("s_del"))
-    states = h.select("product_id", "name", "price", "amount", "is_delete").distinct()
-    match = (states.join(stored, "product_id")
-             .where((F.col("name") == F.col("s_name")) & (F.col("price") == F.col("s_price"))
-                    & (F.col("amount") == F.col("s_amount")) & (F.col("is_delete") == F.col("s_del")))
-             .select("product_id", "name", "price", "amount", "is_delete"))
-    return (per.join(match, "product_id", "left")
-            .select("product_id", "name", "price", "amount", "is_delete", "snapshots", "distinct_states",
-                    F.col("name").isNotNull().alias("resolved")))
+    latest = F.max_by(F.struct("name", "price", "amount"), F.struct("recorded_at", "snapshot_id"))
+    return (snapshots.groupBy("product_id")
+            .agg(latest.alias("s"), F.bool_or("is_delete").alias("is_delete"), F.max("recorded_at").alias("recorded_at"))
+            .select("product_id", "s.name", "s.price", "s.amount", "is_delete", "recorded_at"))
+
+
+PRODUCT_STATE_FROM_HISTORY_SQL = """
+with latest as (select *, row_number() over (partition by product_id order by recorded_at desc, snapshot_id desc) as place,
+                       bool_or(is_delete) over (partition by product_id) as deleted from product_snapshots)
+select product_id, name, price, amount, deleted as is_delete, recorded_at from latest where place = 1
+"""
 
 
 def product_demand_forecast(state: State, horizon_days: int = 14, history_days: int = 56) -> DataFrame:
@@ -51,7 +43,8 @@ def product_demand_forecast(state: State, horizon_days: int = 14, history_days:
                .agg((-F.sum("quantity")).cast("bigint").alias("units")))
     last_day = shipped.agg(F.max("day").alias("last_day"))
     recent = (shipped.withColumn("_k", F.lit(0)).join(F.broadcast(last_day.withColumn("_k", F.lit(0))), "_k")
-              .where(F.col("day") > F.date_sub("last_day", history_days)))
+              .withColumn("units", F.when(F.col("day") > F.date_sub("last_day", history_days), F.col("units"))
+                          .otherwise(0)))  # products that last shipped earlier get a forecast of 0
     level = recent.groupBy("product_id", "last_day").agg((F.sum("units") / F.lit(float(history_days))).alias("level"),
                                                          F.sum("units").alias("total"))
     weekday = recent.groupBy("product_id", F.dayofweek("day").alias("dow")).agg(F.sum("units").alias("dow_units"))

@@ -67,9 +67,13 @@ def not_null_violations(state: State) -> DataFrame:
     return _union(parts)
 
 
+#: Letters whose simple case folding differs from their lower case, and what they fold to.
+_FOLDED = ("ςſµϐϑϕϖϰϱϵẛ", "σsμβθφπκρεṡ")
+
+
 def login_key(login):
-    """Login with outer white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(login, _OUTER_SPACE_RE, ""))
+    """Login with outer white space removed and case folded."""
+    return F.translate(F.lower(F.regexp_replace(login, _OUTER_SPACE_RE, "")), *_FOLDED)
 
 
 def duplicate_logins(state: State) -> DataFrame:

@@ -42,13 +42,15 @@ def user_info_by_login(state: State, login: str) -> DataFrame:
     Login is not unique, so several rows may come back. Users whose access id
     has no role row give no row; the password is never returned.
     """
-    return user_info_for_logins(state, state.users.sparkSession.createDataFrame(
-        [(login,)], "login string"))
+    return _profiles(state, state.users.where(F.col("login") == login))
 
 
 def user_info_for_logins(state: State, logins: DataFrame) -> DataFrame:
     """Batch form of ``user_info_by_login``: one lookup per row of ``logins``."""
-    users = state.users.join(logins.select("login").distinct(), "login", "left_semi")
+    return _profiles(state, state.users.join(logins.select("login").distinct(), "login", "left_semi"))
+
+
+def _profiles(state: State, users: DataFrame) -> DataFrame:
     roles = state.access_roles.select(F.col("id").alias("access_id"), F.col("name").alias("access_name"))
     return (users.join(roles, users["access"] == roles["access_id"], "inner")
             .select(F.col("id").alias("user_id"), "surname", "name", "patronymic", "login",

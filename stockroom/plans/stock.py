@@ -8,6 +8,8 @@ hot product's movements are spread over many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +96,33 @@ def running_stock_ledger(state: State) -> DataFrame:
                          F.col("quantity").cast("int").alias("quantity"), "stock_after")
 
 
+def stock_at_time(state: State, at: dt.datetime) -> DataFrame:
+    """Each stored product's stock after all movements up to and including ``at`` (UTC), and the last of them."""
+    moves = (stock_movements(state).where(F.col("event_time") <= F.lit(at)).groupBy("product_id")
+             .agg(F.sum("quantity").alias("stock"), F.max("event_time").alias("last_movement")))
+    return (state.products.select(F.col("id").alias("product_id"), "barcode").join(moves, "product_id", "left")
+            .select("product_id", "barcode", F.coalesce("stock", F.lit(0)).cast("bigint").alias("stock"), "last_movement"))
+
+
+def supplier_fill_rate(state: State) -> DataFrame:
+    """Per supplier: units booked of the products it delivered, and how many of them closed dispatches shipped.
+
+    A product that several suppliers delivered counts in full for each. Bookings are summed per product
+    before they meet the suppliers, so a popular product is one row.
+    """
+    delivered = (state.products_shipments.join(state.shipments.select(F.col("id").alias("shipment_id"), "supplier_id"),
+                                               "shipment_id").select("supplier_id", "product_id").distinct())
+    status = state.dispatch.select(F.col("id").alias("dispatch_id"), "status_id")
+    booked = (state.product_dispatch.join(status, "dispatch_id").groupBy("product_id").agg(
+        F.sum("product_amount").alias("booked"),
+        F.sum(F.when(F.col("status_id") == 2, F.col("product_amount"))).alias("shipped")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return (delivered.join(booked, "product_id", "left").groupBy("supplier_id")
+            .agg(F.count("*").alias("products"), total("booked").alias("booked_units"),
+                 total("shipped").alias("shipped_units"))
+            .withColumn("fill_rate", F.try_divide(F.col("shipped_units").cast("double"), F.col("booked_units"))))
+
+
 def daily_stock_levels(state: State) -> DataFrame:
     """End-of-day stock per product on each UTC day it moved.
 
@@ -245,6 +274,26 @@ select product_id, event_time, kind, ref_id, quantity,
 from m where event_time is not null and product_id in (select id from products)
 """
 
+STOCK_AT_TIME_SQL = f"""
+with {_MOVEMENTS_SQL},
+a as (select product_id, sum(quantity) as stock, max(event_time) as last_movement from m
+      where event_time <= timestamp '2025-01-01 00:00:00' group by 1)
+select p.id as product_id, p.barcode, cast(coalesce(a.stock, 0) as bigint) as stock, a.last_movement
+from products p left join a on a.product_id = p.id
+"""
+
+SUPPLIER_FILL_RATE_SQL = """
+with d as (select distinct s.supplier_id, ps.product_id from products_shipments ps join shipments s on s.id = ps.shipment_id)
+select d.supplier_id, count(distinct d.product_id) as products,
+       cast(coalesce(sum(b.product_amount), 0) as bigint) as booked_units,
+       cast(coalesce(sum(case when b.status_id = 2 then b.product_amount end), 0) as bigint) as shipped_units,
+       sum(case when b.status_id = 2 then b.product_amount else 0 end) / nullif(cast(sum(b.product_amount) as double), 0)
+         as fill_rate
+from d left join (select pd.product_id, pd.product_amount, x.status_id from product_dispatch pd
+                  join dispatch x on x.id = pd.dispatch_id) b on b.product_id = d.product_id
+group by 1
+"""
+
 DAILY_STOCK_LEVELS_SQL = f"""
 with {_MOVEMENTS_SQL},
 d as (select product_id, cast(event_time as date) as day,

@@ -77,7 +77,7 @@ def _typed(m: Column, dtype: str) -> tuple[Column, Column | None]:
     text = F.try_variant_get(m, "$", "string")
     if dtype == "string":
         return F.when(kind == "STRING", text), None
-    looks_integer = kind.isin(*_INTEGER_TYPES) | ((kind == "STRING") & text.rlike(r"^-?[0-9]+$"))
+    looks_integer = kind.isin(*_INTEGER_TYPES) | ((kind == "STRING") & text.rlike(r"\A-?[0-9]+\z"))
     value = F.when(looks_integer, text.try_cast(dtype))
     present = m.isNotNull() & (kind != "VOID")
     return value, present & value.isNull()
@@ -92,7 +92,11 @@ def parse_kind(docs: DataFrame, kind: str, keep: tuple[str, ...] = ()) -> DataFr
     structs (line_no, fields..., in payload order), empty when there are none.
     """
     spec = KINDS[kind]
-    v = F.try_parse_json(F.col("payload"))
+    # JSON allows repeated keys; the last one counts.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Alone in brackets the payload must be the only element: text after the object makes it no JSON document.
+    only = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    v = F.when(F.size(F.try_variant_get(only, "$", "array<variant>")) == 1, F.try_variant_get(only, "$[0]", "variant"))
     valid = v.isNotNull() & F.col("payload").rlike(_OBJECT_TEXT_RE)
     base = docs.where(F.col("kind") == kind).select(
         "seq", "kind", "received_at", *keep, valid.alias("valid_json"),
@@ -140,7 +144,7 @@ def parse_document_headers(doc_log: DataFrame) -> DataFrame:
     One row per seq; fields a kind does not declare are null; line_count is the
     number of product lines (0 when missing or when the payload is not valid).
     """
-    docs = dedupe_documents(doc_log)
+    docs = dedupe_documents(doc_log.where(F.col("kind").isin("shipment", "open", "close")))
     out_cols = [("date", "string"), ("date_create", "string"), ("supplier_id", "bigint"),
                 ("emp_id", "bigint"), ("customer_id", "bigint"), ("dispatch_id", "bigint")]
     parts = []
@@ -159,7 +163,7 @@ def parse_document_headers(doc_log: DataFrame) -> DataFrame:
 
 def parse_document_lines(doc_log: DataFrame) -> DataFrame:
     """One typed row per product line of shipment, open and close documents, in payload order."""
-    docs = dedupe_documents(doc_log)
+    docs = dedupe_documents(doc_log.where(F.col("kind").isin("shipment", "open", "close")))
     parts = []
     for kind in ("shipment", "open", "close"):
         parsed = parse_kind(docs, kind).where("valid_json")

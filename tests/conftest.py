@@ -6,9 +6,10 @@ from stockroom.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session("local[4]", "stockroom-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

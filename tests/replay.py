@@ -20,20 +20,13 @@ def read(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(_):
     raise ValueError("not JSON")
 
 
 def parse(payload):
     try:
-        obj = json.loads(payload, object_pairs_hook=_no_dupes, parse_constant=_reject_constant)
+        obj = json.loads(payload, parse_constant=_reject_constant)
     except (ValueError, TypeError):
         return None
     return obj if isinstance(obj, dict) else None

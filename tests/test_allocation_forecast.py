@@ -1,6 +1,10 @@
 import pytest
 
-from stockroom.plans import allocation, forecast
+from stockroom import jobs
+from stockroom.operators import publish
+from stockroom.plans import allocation, forecast, stock
+from stockroom.sources.documents import parse_kind
+from tests.oracle import assert_same
 from stockroom.sources.tables import load_state
 from tests.replay import read
 
@@ -53,14 +57,35 @@ def test_allocation_matches_brute_force(spark, request, which):
     assert got == brute_force_allocation(folder)
 
 
-def test_product_state_matches_stored_rows(spark, odd):
-    rows = forecast.product_state_from_history(load_state(spark, odd)).collect()
-    stored = {p["id"]: p for p in read(odd, "products")}
-    for r in rows:
-        if r.resolved:
-            p = stored[r.product_id]
-            assert (r.name, r.price, r.amount, r.is_delete) == (p["name"], p["price"], p["amount"], p["is_delete"])
-        assert r.snapshots >= r.distinct_states >= 1
+def test_product_state_from_snapshots(spark, odd):
+    assert_same(jobs.product_state_from_history(spark, odd), odd, forecast.PRODUCT_STATE_FROM_HISTORY_SQL)
+
+
+def test_stock_at_time(spark, odd):
+    assert_same(jobs.stock_at_time(spark, odd), odd, stock.STOCK_AT_TIME_SQL)
+
+
+def test_supplier_fill_rate(spark, odd):
+    assert_same(jobs.supplier_fill_rate(spark, odd), odd, stock.SUPPLIER_FILL_RATE_SQL)
+
+
+def test_json_objects_only(spark):
+    # Payloads made up for the test: text after the object, two objects, a repeated key, a line break in a number.
+    texts = ['{"id": 1} more', '{"id": 1}{"id": 2}', '{"id": 1, "id": 2}', '{"id": "12\\n"}', '{"id": "12"}']
+    log = spark.createDataFrame([(i, "delete", None, t) for i, t in enumerate(texts)],
+                                "seq long, kind string, received_at timestamp, payload string")
+    rows = parse_kind(log, "delete").orderBy("seq").collect()
+    assert [(r.valid_json, r.bad_type, r.id) for r in rows] == [
+        (False, False, None), (False, False, None), (True, False, 2), (True, True, None), (True, False, 12)]
+
+
+def test_published_versions_hold_the_verdicts(spark, small):
+    verdicts = jobs.delete_products(spark, small)
+    root = jobs.publish_root(spark, "delete-products")
+    state = publish.read_version(spark, root)
+    accepted = verdicts.where("accepted").count()
+    added = state.product_history.count() - load_state(spark, small).product_history.count()
+    assert accepted > 0 and added == accepted
 
 
 def test_forecast_horizon_and_level(spark, small):
