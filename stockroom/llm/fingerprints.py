@@ -52,19 +52,20 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(most == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(most, F.lit(1)))
 
 
-def with_next(documents: DataFrame, columns: list[str], stretches: int | None = None) -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], ids: DataFrame, stretches: int | None = None) -> DataFrame:
     """Add ``_next``: a struct of ``columns`` of the row with the next larger doc_id; the last row gets the first's.
 
     Rows are cut into stretches of doc_ids, and each stretch also gets a copy of the row that follows it, so
     the neighbour is found within a stretch and no task holds the whole order. Only the stretches' first ids
-    pass through the driver. Rows without doc_id come first; rows that share one are ordered by text.
+    pass through the driver; they are found on ``ids``, the table that ``documents`` was derived from. Rows
+    without doc_id come first; rows that share one are ordered by text.
     """
-    n = stretches or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = documents.select("doc_id").where("doc_id is not null")
+    n = stretches or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = ids.select("doc_id").where("doc_id is not null")
     rough = ids.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
     cuts = F.array(*[F.lit(int(c)) for c in sorted(set(rough))]).cast("array<bigint>")
     stretch = lambda bounds: F.size(F.filter(bounds, lambda b: b <= F.col("doc_id")))
-    firsts = sorted(r[0] for r in ids.groupBy(stretch(cuts)).agg(F.min("doc_id")).collect())
+    firsts = sorted(first for _, first in ids.groupBy(stretch(cuts)).agg(F.min("doc_id")).collect())
     bounds = F.array(*[F.lit(f) for f in firsts[1:]]).cast("array<bigint>")
     own = F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(stretch(bounds))
     last = max(0, len(firsts) - 1)
@@ -86,7 +87,7 @@ def compare_with_edited(documents: DataFrame) -> DataFrame:
     likeness to the edited copy and to the next document.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = with_next(with_anchors(texts, "text", "_anchors"), ["text", "_anchors"])
+    marked = with_next(with_anchors(texts, "text", "_anchors"), ["text", "_anchors"], documents)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring("_next.text", F.lit(1), half))
