@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,13 +88,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     Used to cut lineage between rounds of iterative jobs: the result is a plain
     file scan, so neither the plan nor its derived constraints grow from round
     to round, and a lost executor only re-reads the written files. Pass the
-    result to ``discard`` once nothing will read it any more.
+    result to ``discard`` once nothing will read it any more, or write it within
+    ``intermediate_tables``.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     _written.add(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
     table._scratch_path = path
+    for block in getattr(_blocks, "open", [])[-1:]:
+        block.append(table)
     return table
 
 
@@ -106,5 +113,28 @@ def discard(*tables: DataFrame | None) -> None:
             target.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
 
 
+@contextmanager
+def intermediate_tables() -> Iterator[list[DataFrame]]:
+    """Delete the tables that ``materialize`` writes within the block when it ends.
+
+    Yields a list; tables appended to it outlive the block (and pass to the block around it, if any).
+    """
+    if not hasattr(_blocks, "open"):
+        _blocks.open = []
+    written: list[DataFrame] = []
+    kept: list[DataFrame] = []
+    _blocks.open.append(written)
+    try:
+        yield kept
+    finally:
+        _blocks.open.pop()
+        paths = {table._scratch_path for table in kept}
+        discard(*[table for table in written if table._scratch_path not in paths])
+        for block in _blocks.open[-1:]:
+            block.extend(kept)
+
+
 #: Paths written by ``materialize`` in this process, the only ones ``discard`` may delete.
 _written: set[str] = set()
+#: Per thread, the tables written in each open ``intermediate_tables`` block.
+_blocks = threading.local()
