@@ -8,6 +8,7 @@ stages but the last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.llm import line_dedup, mixing, near_duplicates, packing, quality_rules
 from stockroom.llm.queries import read, trusted_documents, vocabulary_file
@@ -16,8 +17,12 @@ from stockroom.session import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that fail the quality rules."""
-    judged = quality_rules.apply_quality_rules(docs, trusted_documents(spark, folder))
-    return judged.where("kept").select(*docs.columns)
+    # Rows that repeat a doc_id with another text are judged apart.
+    marked = docs.withColumn("_text", F.xxhash64("text"))
+    judged = quality_rules.apply_quality_rules(marked, trusted_documents(spark, folder), keep=["doc_id", "_text"])
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("_id"), F.col("_text").alias("_rejected")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_rejected"))
+    return marked.join(rejected, same, "left_anti").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

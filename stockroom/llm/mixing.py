@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.text import first_words, word_count
 from stockroom.operators.prefix import positions, running_sums
-from stockroom.session import discard, materialize
+from stockroom.session import intermediate_tables, materialize
 
 Schedule = Sequence[tuple[float, float]]
 
@@ -89,7 +89,9 @@ def mix_sources(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES,
     """
     sized = documents.select(*keep, "source", word_count(F.col("text")).alias("size"),
                              F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"))
-    placed = materialize(running_sums(sized, ["source"], ["_order"], {"_end": F.col("size")}), "placed")
+    with intermediate_tables() as kept:
+        placed = materialize(running_sums(sized, ["source"], ["_order"], {"_end": F.col("size")}), "placed")
+        kept.append(placed)
     targets = source_targets(placed.select("source", "size"), schedules, budget, max_repeats)
     joined = placed.withColumnRenamed("source", "_source").join(
         targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")

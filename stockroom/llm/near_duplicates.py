@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.components import connected_components
 from stockroom.llm.packing import slices
 from stockroom.llm.shingles import minhashes, mixed, shingle_sets
-from stockroom.session import discard, materialize, share_code
+from stockroom.session import discard, intermediate_tables, materialize, share_code
 
 SIDE, BAND, VALUES = 8, 2, 256
 BLOCK = 1024
@@ -212,6 +212,13 @@ def _with_last(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bo
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Return doc_id, n_shingles, component_id (smallest doc_id linked to it) and kept for every row."""
+    with intermediate_tables() as kept:
+        groups = materialize(_groups(documents, shingle, percent), "groups")
+        kept.append(groups)
+    return groups
+
+
+def _groups(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     share_code(documents.sparkSession)
     signed = materialize(signatures(documents, shingle), "signatures")
     classes = materialize(

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.text import SPACES, computed_once, words
-from stockroom.session import materialize
+from stockroom.session import discard, materialize
 
 SYMBOLS = r"[#*$%&|<>]+"
 
@@ -92,7 +92,8 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, keep: Sequence
     """Return the ``keep`` columns (default all) with the base counts, base_failed, ``score`` and ``kept``.
 
     ``trusted`` lists the doc_ids of trusted documents; of more than ``trusted_documents`` a fixed
-    pseudo-random choice is used. The raw counts cover all documents.
+    pseudo-random choice is used. The raw counts cover all documents. The ``keep`` columns are written
+    twice, so leave out the text of a large corpus and join the verdicts to it.
     """
     chosen = (trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
               .orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(trusted_documents))
@@ -112,6 +113,9 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, keep: Sequence
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")  # folded to a constant
     total = F.aggregate("_grams", F.lit(0.0), lambda acc, g: acc + F.get(table, g))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return (profiles.withColumn("score", F.coalesce(F.try_divide(total, F.size("_grams")), F.lit(0.0)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_grams", "_trusted"))
+    judged = materialize(
+        profiles.withColumn("score", F.coalesce(F.try_divide(total, F.size("_grams")), F.lit(0.0)))
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_grams", "_trusted"), "judged")
+    discard(profiles)
+    return judged
