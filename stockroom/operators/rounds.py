@@ -18,28 +18,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import materialize
+from stockroom.session import discard, intermediate_tables, materialize
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
 
-class TooManyRounds(RuntimeError):
-    """Raised when a batch has not settled after the allowed number of rounds."""
+class NoProgress(RuntimeError):
+    """Raised when a round decides no document although some are undecided."""
 
 
-def settle(status: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = 500) -> DataFrame:
+def settle(status: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run ``step`` until no row of ``status`` (columns seq, status, ...) is undecided.
 
     ``step`` takes the current status table and returns it with some 'U' rows
     turned into 'A' or 'R' (same columns). The count of undecided rows is the
     only value brought to the driver each round.
     """
-    current = materialize(status, "round-status")
-    for _ in range(max_rounds):
-        if current.where(F.col("status") == UNDECIDED).limit(1).count() == 0:
-            return current
-        current = materialize(step(current), "round-status")
-    raise TooManyRounds(f"documents still undecided after {max_rounds} rounds")
+    current, before = materialize(status, "round-status"), None
+    while (undecided := current.where(F.col("status") == UNDECIDED).count()) != 0:
+        if undecided == before:
+            raise NoProgress(f"a round left all {undecided} documents undecided")
+        with intermediate_tables() as kept:
+            following = materialize(step(current), "round-status")
+            kept.append(following)
+        discard(current)
+        current, before = following, undecided
+    return current
 
 
 def pinned(df: DataFrame) -> DataFrame:

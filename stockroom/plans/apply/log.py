@@ -11,9 +11,10 @@ the cost of more jobs.
 
 Every segment publishes a complete version (``operators.publish``) named
 after the segment, holding the state and that segment's verdicts. A restart
-skips the segments already published and continues from the last one, so
-each document is applied exactly once and the final state equals an
-uninterrupted run.
+continues from the last version with the documents that have no published
+verdict, so each document is applied exactly once and the final state equals
+an uninterrupted run. A document that arrives after its segment was published
+is applied by the next run, after everything published before that run.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from stockroom.operators.publish import completed_versions, publish, read_catalog, read_version
 from stockroom.plans.apply import close, edits, receive, simple
 from stockroom.schema import DOCUMENT_KINDS
-from stockroom.session import materialize
+from stockroom.session import intermediate_tables, materialize
 from stockroom.sources.documents import dedupe_documents
 from stockroom.sources.tables import State
 
@@ -84,26 +85,31 @@ def _segment_name(segment: int) -> str:
 def apply_document_log(state: State, doc_log: DataFrame, root: str, segment_width: int | None = None) -> DataFrame:
     """Apply the whole log segment by segment, publishing one version per segment.
 
-    Segments already published under ``root`` are skipped (resume). Returns
-    the verdicts of every segment, read back from the published versions.
+    Documents with a verdict published under ``root`` are skipped (resume).
+    Returns the verdicts of all versions there.
     """
     spark = doc_log.sparkSession
     docs = dedupe_documents(doc_log).where(F.col("kind").isin(*DOCUMENT_KINDS))
     seg = F.floor(F.col("seq") / F.lit(segment_width)).cast("bigint") if segment_width else F.lit(0).cast("bigint")
     docs = docs.withColumn("segment", seg)
-    # One small row per segment reaches the driver to schedule the segments.
-    segments = [r["segment"] for r in docs.select("segment").distinct().orderBy("segment").collect()]
     done = completed_versions(spark, root)
     current = state
+    if done:
+        current = read_version(spark, root)
+        applied = published_verdicts(spark, root, sorted(done)).select(F.col("seq").alias("applied_seq"))
+        docs = docs.join(applied, F.col("seq").eqNullSafe(F.col("applied_seq")), "left_anti")
+    # One small row per segment reaches the driver to schedule the segments.
+    segments = [r["segment"] for r in docs.select("segment").distinct().orderBy("segment").collect()]
     for s in segments:
         name = _segment_name(s)
         if name in done:
-            current = read_version(spark, root, name)
-            continue
-        current, verdicts = apply_segment(current, docs.where(F.col("segment") == s).drop("segment"))
-        publish(current, root, name, extra={"verdicts": verdicts})
+            name = f"{name}-after-{len(done)}"
+        with intermediate_tables():
+            following, verdicts = apply_segment(current, docs.where(F.col("segment") == s).drop("segment"))
+            publish(following, root, name, extra={"verdicts": verdicts})
+        done.add(name)
         current = read_version(spark, root, name)
-    return published_verdicts(spark, root, [_segment_name(s) for s in segments])
+    return published_verdicts(spark, root, sorted(done))
 
 
 def published_verdicts(spark, root: str, versions: list[str]) -> DataFrame:

@@ -53,8 +53,10 @@ def _line_taken(lines: DataFrame, first_acc: DataFrame, stored_names: DataFrame)
     clash = (l.where("is_new").join(created, F.col("name") == F.col("created_name"), "inner")
              .where((F.col("c_barcode") != F.col("barcode")) & (F.col("c_seq") < F.col("seq")))
              .select("seq", "line_no").distinct().withColumn("clash", F.lit(True)))
-    return (l.join(stored_names, "name", "left").join(clash, ["seq", "line_no"], "left")
-            .withColumn("taken", F.col("is_new") & (F.coalesce("name_stored", F.lit(False))
+    same_name = Window.partitionBy("seq", "name", "is_new").orderBy("line_no")
+    return (l.withColumn("repeats", F.row_number().over(same_name) > 1)
+            .join(stored_names, "name", "left").join(clash, ["seq", "line_no"], "left")
+            .withColumn("taken", F.col("is_new") & (F.coalesce("name_stored", F.lit(False)) | F.col("repeats")
                                                     | F.coalesce("clash", F.lit(False))))
             .select("seq", "line_no", "barcode", "name", "is_new", "taken"))
 
@@ -83,15 +85,13 @@ def receive_shipments(state: State, doc_log: DataFrame) -> ApplyResult:
              .join(stored_bc, "barcode", "left"))
     by_barcode = Window.partitionBy("seq", "barcode").orderBy("line_no")
     nonstored = F.col("stored_id").isNull() & F.col("barcode").isNotNull()
-    by_name = Window.partitionBy("seq", "name", F.when(nonstored, 1)).orderBy("line_no")
     lines = (lines
              .withColumn("bad_line", F.col("name").isNull() | F.col("price").isNull() | F.col("barcode").isNull()
                          | F.col("amount").isNull() | (F.col("amount") < 0))
              .withColumn("repeated", F.row_number().over(by_barcode) > 1)
-             .withColumn("nonstored", nonstored)
-             .withColumn("dup_name_in_doc", nonstored & (F.row_number().over(by_name) > 1)))
+             .withColumn("nonstored", nonstored))
     doc_lines = lines.groupBy("seq").agg(
-        F.max(F.col("bad_line") | F.col("repeated") | F.col("dup_name_in_doc")).alias("line_static_bad"),
+        F.max(F.col("bad_line") | F.col("repeated")).alias("line_static_bad"),
         F.max(F.col("description").isNull()).alias("no_description"))
     heads = pinned(heads.join(doc_lines, "seq", "left").drop("lines"))
     lines = pinned(lines)
@@ -110,7 +110,7 @@ def receive_shipments(state: State, doc_log: DataFrame) -> ApplyResult:
               .select("seq").distinct())
     cand_docs = pinned(cand_docs.join(doomed, "seq", "left_anti"))
     cand_lines = pinned(lines.join(cand_docs.select("seq"), "seq", "left_semi").where("nonstored")
-                        .select("seq", "line_no", "barcode", "name", "dup_name_in_doc"))
+                        .select("seq", "line_no", "barcode", "name"))
     static_keys = (cand_docs.select("seq", F.concat(F.lit("d:"), "date").alias("key"))
                    .unionByName(cand_lines.select("seq", F.concat(F.lit("b:"), "barcode").alias("key")))
                    .unionByName(cand_lines.select("seq", F.concat(F.lit("n:"), "name").alias("key")))
@@ -156,7 +156,7 @@ def receive_shipments(state: State, doc_log: DataFrame) -> ApplyResult:
     taken_lines = _line_taken(lines.where("nonstored").select("seq", "line_no", "barcode", "name"),
                               first_acc, stored_names).select("seq", "line_no", "taken")
     line_reason = first_failing([("bad_line", F.col("bad_line")), ("repeated_barcode", F.col("repeated")),
-                                 ("name_taken", F.col("taken") | F.col("dup_name_in_doc"))])
+                                 ("name_taken", F.col("taken"))])
     line_fail = (lines.join(taken_lines, ["seq", "line_no"], "left")
                  .withColumn("line_reason", line_reason).where(F.col("line_reason").isNotNull())
                  .groupBy("seq").agg(F.min_by("line_reason", "line_no").alias("line_reason")))

@@ -53,6 +53,19 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, small):
     assert full.count() == n_docs
 
 
+def test_late_document_is_applied_once(spark, small):
+    users = read_doc_log(spark, small).where("kind = 'user'")
+    first = users.agg(F.min("seq")).first()[0]
+    state, root = load_state(spark, small), tempfile.mkdtemp(prefix="late-")
+    before = log.apply_document_log(state, users.where(F.col("seq") != first), root)
+    assert before.where(F.col("seq") == first).count() == 0
+    after = log.apply_document_log(state, users, root)
+    assert after.where(F.col("seq") == first).count() == 1
+    again = log.apply_document_log(state, users, root)
+    assert again.count() == after.count() == before.count() + 1
+    assert read_version(spark, root).users.count() == state.users.count() + again.where("accepted").count()
+
+
 def test_publish_writes_only_appended_rows(spark, odd):
     from stockroom.operators.publish import publish
     from stockroom.plans.apply import simple

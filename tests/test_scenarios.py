@@ -59,11 +59,14 @@ def test_shipment_claims(spark, small):
         ("shipment", head("2025-06-01 10:00:07", [line("NEW-7", stored["name"])])),
         ("shipment", head("2025-06-01 10:00:08", [line("NEW-8", "Eight"), line("NEW-9", "Eight")])),
         ("shipment", head("2025-06-01 10:00:09", [line("NEW-10", "Ten", amount=-1)])),
+        # NEW-1 exists by now, so its line only restocks it and leaves the name free for NEW-11.
+        ("shipment", head("2025-06-01 10:00:10", [line("NEW-1", "Second"), line("NEW-11", "Second")])),
     ]
     got = _check(spark, _folder(small, docs), "shipment", jobs.receive_shipments)
     assert got[1] is None and got[2] == "name_taken" and got[3] is None and got[4] == "date_taken"
     assert got[5] == "repeated_barcode" and got[6] == "no_description" and got[7] == "bad_json"
     assert got[8] is None and got[9] == "name_taken" and got[11] == "bad_line"
+    assert got[12] is None
 
 
 def test_close_stock_and_claims(spark, small):
