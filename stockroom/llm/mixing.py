@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from stockroom.llm.text import first_words, word_count
 from stockroom.operators.prefix import positions, running_sums
@@ -114,16 +115,33 @@ def mix_sources(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES,
             .select(*keep, "source", "size", "source_size", "target", "taken", "uses"))
 
 
+def _row_hash(documents: DataFrame) -> Column:
+    """A hash over all columns; nested ones are hashed as JSON, since maps have no hash."""
+    return F.xxhash64(*[F.col(f.name) if isinstance(f.dataType, AtomicType) else F.to_json(F.struct(f.name))
+                        for f in documents.schema.fields])
+
+
 def training_order(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: one row per use of a document, sorted by training position.
 
-    A use that the target cuts keeps only the words taken.
+    A use that the target cuts keeps only the words taken. The mix is decided on hashes of the rows; texts
+    only move to meet their uses and to be sorted. Equal rows are mixed one by one: one of them stands for all
+    and meets the uses of each.
     """
     columns = documents.columns
-    kept = [F.col(c) for c in columns if c not in ("source", "size")]
-    row = documents.withColumn("_row", F.struct(*kept))
-    mixed = mix_sources(row, keep=("_row",), **options)
-    used = mixed.select("_row.*", "source", F.col("size").alias("_size"), F.explode("uses").alias("_use"))
+    marked = documents.withColumn("_row", _row_hash(documents))
+    with intermediate_tables() as kept:
+        mixed = materialize(mix_sources(marked, keep=("doc_id", "_row"), **options).select(
+            F.col("doc_id").alias("_id"), F.col("_row").alias("_mixed"), F.col("size").alias("_size"), "uses"), "uses")
+        repeated = materialize(mixed.groupBy(F.col("_id").alias("_again_id"), F.col("_mixed").alias("_again"))
+                               .agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"), "repeated")
+        kept.extend([mixed, repeated])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_mixed"))
+    mixed_again = F.col("_id").eqNullSafe(F.col("_again_id")) & (F.col("_mixed") == F.col("_again"))
+    row_again = F.col("doc_id").eqNullSafe(F.col("_again_id")) & (F.col("_row") == F.col("_again"))
+    stand_in = marked.join(repeated, row_again, "left_semi").dropDuplicates(["doc_id", "_row"])
+    used = (marked.join(mixed.join(repeated, mixed_again, "left_anti"), same)
+            .unionByName(stand_in.join(mixed, same)).withColumn("_use", F.explode("uses")))
     text = F.when(F.col("_use.words") < F.col("_size"), first_words(F.col("text"), F.col("_use.words"))).otherwise(
         F.col("text"))
     return used.withColumn("text", text).orderBy("_use.position", "doc_id").select(*columns)

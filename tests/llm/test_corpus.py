@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.llm import fingerprints, line_dedup, mixing, near_duplicates, packing, quality_rules, resharding
 from stockroom.llm import toxicity, url_filter, warc
@@ -70,6 +71,15 @@ def test_mix_meets_targets(documents):
         assert sum(r.taken for r in own) == round(own[0].target)
 
 
+def test_training_order_holds_every_use(documents):
+    again = documents.where("doc_id between 3 and 6")
+    repeated = documents.unionByName(again).withColumn("tags", F.create_map(F.lit("a"), "lang"))
+    expected = sorted((str(r.doc_id), u.words) for r in mixing.mix_sources(repeated).collect() for u in r.uses)
+    rows = mixing.training_order(repeated).collect()
+    assert sorted((str(r.doc_id), len(WORD.findall(r.text))) for r in rows) == expected
+    assert rows[0].__fields__ == repeated.columns
+
+
 def test_near_duplicates(documents):
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents, 3, 85).collect()}
     assert [groups[i] for i in (0, 1, 2, 3, 4, 5, 6, 7, 8)] == [0, 1, 2, 3, 4, 4, 4, 4, 8]
