@@ -23,7 +23,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from stockroom.schema import STATE_TABLES
 from stockroom.sources.tables import State, load_state_from_paths, table_path
@@ -38,10 +37,10 @@ def _catalog_path(root: str) -> str:
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """All complete versions' table rows (empty when nothing was published yet)."""
-    try:
-        return spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(root))
-    except AnalysisException:
+    path = spark._jvm.org.apache.hadoop.fs.Path(_catalog_path(root))
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], CATALOG_SCHEMA)
+    return spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(root))
 
 
 def publish(state: State, root: str, version: str, extra: dict[str, DataFrame] | None = None,

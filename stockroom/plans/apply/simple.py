@@ -27,7 +27,7 @@ def register_users(state: State, doc_log: DataFrame) -> ApplyResult:
     """
     docs = documents_of(doc_log, "user")
     roles = state.access_roles.select(F.col("id").alias("access"), F.lit(True).alias("role_exists"))
-    j = docs.join(F.broadcast(roles), "access", "left")
+    j = docs.join(roles, "access", "left")
     required = ["surname", "name", "patronymic", "login", "password", "access"]
     reason = first_failing([
         ("bad_json", F.col("bad_json")),
@@ -50,7 +50,7 @@ def change_user_roles(state: State, doc_log: DataFrame) -> ApplyResult:
     docs = documents_of(doc_log, "role")
     roles = state.access_roles.select(F.col("id").alias("access_id"), F.lit(True).alias("role_exists"))
     users = state.users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_exists"))
-    j = docs.join(F.broadcast(roles), "access_id", "left").join(users, "user_id", "left")
+    j = docs.join(roles, "access_id", "left").join(users, "user_id", "left")
     reason = first_failing([
         ("bad_json", F.col("bad_json")),
         ("unknown_role", F.col("user_exists") & F.col("role_exists").isNull()),
