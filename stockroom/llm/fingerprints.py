@@ -1,16 +1,17 @@
 """Document fingerprints from closed syncmers over words.
 
-A text's k-mers are its runs of ``K`` words, each with ``K - S + 1`` inner runs
-of ``S`` words. A k-mer is an anchor when its smallest inner run (by hash) is its
-first or its last. That depends on the k-mer alone, so a passage gives the same
+A text's k-mers are its runs of ``K`` words; its start and end also give the one or
+two words that a run reaching past them holds. A k-mer is an anchor when its smallest
+word (by hash) is its first or its last, as in all of one or two words. That depends on the k-mer alone, so a passage gives the same
 anchors in whatever text and place it stands, and anchors shared by two texts
-line up their common passages. The fingerprint is the sequence of distinct
-anchors in text order, as 8 hexadecimal digits each.
+line up their common passages. Of ``K - 1`` neighbouring k-mers at least one is an
+anchor, so any shared passage of ``2 * K - 2`` words shows. The fingerprint is the sequence of
+distinct anchors in text order, as 8 hexadecimal digits each.
 
 Everything here is column expressions.
 
-Null and odd input: a null text is an empty one, with an empty fingerprint. A
-text of fewer than ``K`` words has its single words as anchors. Two empty
+Null and odd input: a null text is an empty one. A text's first and last word are always
+anchors, so only texts without words have an empty fingerprint. Two empty
 fingerprints are alike (1), an empty and another one are not (0). Equal texts
 have equal fingerprints wherever they stand.
 """
@@ -22,23 +23,22 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.text import computed_once, words
 
-K, S = 8, 2
+K = 3
 
 
 def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the distinct anchors of ``text`` in order, as 32-bit numbers."""
-    split = computed_once(df, _words=words(F.col(text)))
-    inner = F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get("_words", i + j) for j in range(1, S)]))
-    runs = computed_once(split, _runs=inner, _count=F.size("_words")).drop("_words")
-    width = K - S + 1
-    smallest = lambda i: F.array_min(F.slice("_runs", i + 1, width))
-    closed = F.filter(F.sequence(F.lit(0), F.col("_count") - K), lambda i: smallest(i).isin(
-        F.get("_runs", i), F.get("_runs", i + width - 1)))
-    spots = computed_once(runs, _spots=F.when(F.col("_count") >= K, closed))
-    short = lambda h: F.call_function("shiftright", h, F.lit(32)).cast("int")
-    anchors = F.when(F.col("_count") >= K, F.transform("_spots", lambda i: short(F.xxhash64(F.slice("_runs", i + 1, width)))))
-    anchors = F.array_distinct(anchors.otherwise(F.transform("_runs", short)))
-    return computed_once(spots, **{out: anchors}).drop("_runs", "_count", "_spots")
+    hashed = computed_once(df, _hashes=F.transform(words(F.col(text)), lambda w: F.xxhash64(w)))
+
+    short = lambda run: F.call_function("shiftright", F.xxhash64(run), F.lit(32)).cast("int")
+
+    def anchor(first: Column, i: Column) -> Column:
+        run = F.slice("_hashes", i + 1, K)
+        return F.when(F.array_min(run).isin(first, F.element_at(run, -1)), short(run))
+
+    start = F.transform(F.slice("_hashes", 1, K - 1), lambda _, i: short(F.slice("_hashes", 1, i + 1)))
+    anchors = F.concat(start, F.array_compact(F.transform("_hashes", anchor)))
+    return computed_once(hashed, **{out: F.array_distinct(anchors)}).drop("_hashes")
 
 
 def fingerprint_text(anchors: Column) -> Column:

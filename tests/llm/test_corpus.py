@@ -129,3 +129,13 @@ def test_fingerprints_of_edited_copies(documents, texts):
         half = len(text) // 2
         assert r.edited_sha256 == hashlib.sha256((text[:len(text) - half] + following[:half]).encode()).hexdigest()
     assert rows[4].fingerprint == rows[5].fingerprint and rows[4].near_next == 1
+
+
+def test_fingerprints_of_short_texts(spark):
+    texts = [sentence(k, k % 25 + 1) for k in range(200)] + ["", None, " \n"]
+    rows = fingerprints.compare_with_edited(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in rows.collect():
+        n = len(WORD.findall(texts[r.doc_id] or ""))
+        assert (r.fingerprint == "") == (n == 0)
+        assert r.near_next == (r.doc_id in (200, 201))  # made of unrelated words
+        assert r.near_edited > 0 or n < 2
