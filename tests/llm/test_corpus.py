@@ -7,9 +7,10 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stockroom.llm import fingerprints, line_dedup, mixing, near_duplicates, packing, quality_rules, resharding
-from stockroom.llm import toxicity, url_filter, warc
+from stockroom.llm import tokens, toxicity, url_filter, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -139,3 +140,17 @@ def test_fingerprints_of_short_texts(spark):
         assert (r.fingerprint == "") == (n == 0)
         assert r.near_next == (r.doc_id in (200, 201))  # made of unrelated words
         assert r.near_edited > 0 or n < 2
+
+
+def test_added_tokens_keep_their_id(tmp_path):
+    letters = {letter: i for i, letter in enumerate(sorted(tokens._byte_letters()))}
+    tokenizer = Tokenizer(models.BPE(vocab=letters | {"ab": 256, "Ġab": 257}, merges=[("a", "b"), ("Ġ", "ab")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<|endoftext|>"])
+    tokenizer.save(str(tmp_path / "vocabulary.json"))
+    # Made up for the test.
+    texts = ["ab ab", "ab <|endoftext|> ab", "<|endoftext|>", None, "ab<|endoftext|><|endoftext|>  ab\n", "<|endoftext| >"]
+    ids, starts = tokens.encode_texts(tokens.pa.array(texts), str(tmp_path / "vocabulary.json"))
+    got = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert got[2] == [258]
