@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stockroom.llm import line_dedup, mixing, near_duplicates, packing, quality_rules
 from stockroom.llm.queries import read, trusted_documents, vocabulary_file
-from stockroom.session import materialize
+from stockroom.llm.resharding import numbered_files
+from stockroom.session import intermediate_tables, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +32,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates (5-word shingles, similarity 0.8 or more)."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates (5-word shingles, similarity 0.8 or more): the smallest doc_id's.
+
+    Rows are told apart by their place in the table's files, so of rows delivered twice and of copies without
+    doc_id one stays, too.
+    """
+    rows = numbered_files(docs)
+    with intermediate_tables() as kept:
+        groups = near_duplicates.near_duplicate_groups(
+            rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=5, percent=80)
+        members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(
+            rows.select("row_key", "doc_id"), "row_key")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+        chosen = materialize(members.groupBy("component_id").agg(first).select("first.row_key"), "chosen")
+        kept.append(chosen)
+    return rows.join(chosen, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

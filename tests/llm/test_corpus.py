@@ -6,11 +6,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from stockroom.llm import fingerprints, line_dedup, mixing, near_duplicates, packing, quality_rules, resharding
 from stockroom.llm import tokens, toxicity, url_filter, warc
+from stockroom.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -86,6 +89,15 @@ def test_near_duplicates(documents):
     assert [groups[i] for i in (0, 1, 2, 3, 4, 5, 6, 7, 8)] == [0, 1, 2, 3, 4, 4, 4, 4, 8]
 
 
+def test_one_row_of_each_group_stays(spark):
+    near, other = sentence(1, 200), sentence(2, 200)
+    rows = [(7, near), (7, near), (3, near + " end"), (None, near), (None, other), (None, other), (9, sentence(3, 50)),
+            (9, sentence(4, 50)), (5, None)]
+    documents = materialize(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [rows[2], rows[4], *rows[6:]])
+
+
 def test_severity_rises_with_marked_words():
     # Made-up insults for the test.
     texts = [f"{sentence(k, 20)} {'zork blarg ' * (k % 4)}" for k in range(200)]
