@@ -88,20 +88,19 @@ def likelihood_weights(profiles: DataFrame, buckets: int, caution: float = 5.0)
 
 def apply_quality_rules(documents: DataFrame, trusted: DataFrame, keep: Sequence[str] | None = None,
                         min_score: float = -0.09, min_words: int = 50, max_repeat_percent: int = 50,
-                        buckets: int = 1 << 16, trusted_documents: int = 20_000) -> DataFrame:
+                        buckets: int = 1 << 16) -> DataFrame:
     """Return the ``keep`` columns (default all) with the base counts, base_failed, ``score`` and ``kept``.
 
-    ``trusted`` lists the doc_ids of trusted documents; of more than ``trusted_documents`` a fixed
-    pseudo-random choice is used. The raw counts cover all documents. The ``keep`` columns are written
-    twice, so leave out the text of a large corpus and join the verdicts to it.
+    ``trusted`` lists the doc_ids of trusted documents; all of them are counted. The raw counts cover all
+    documents. The ``keep`` columns are written twice, so leave out the text of a large corpus and join the
+    verdicts to it.
     """
-    chosen = (trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
-              .orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(trusted_documents))
+    chosen = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
     keep = list(documents.columns if keep is None else keep)
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     keep = [c for c in keep if c not in (*made, "base_failed", "score", "kept")]
     marked = documents.select(*dict.fromkeys(["doc_id", "text", *keep])).join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("_trusted_id"), "left")
+        chosen, F.col("doc_id") == F.col("_trusted_id"), "left")
     hashes = F.col("_hashes")
     bucket = lambda h: F.pmod(h, F.lit(buckets)).cast("int")
     grams = F.concat(F.transform(hashes, bucket),

@@ -64,6 +64,12 @@ def test_quality_counts(spark, documents, texts):
         assert (r.n_words, r.n_repeat_words, r.n_dup_lines) == (len(words), len(repeated), len(lines) - len(set(lines)))
 
 
+def test_every_trusted_document_counts(spark):
+    documents = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    judged = quality_rules.apply_quality_rules(documents, documents.select("doc_id"), keep=["doc_id"])
+    assert judged.where("abs(score) > 1e-9").count() == 0  # trusted and raw text are the same
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mix_sources(documents, keep=["doc_id", "source"][:1]).collect()
     assert len(rows) == documents.count()
