@@ -15,7 +15,7 @@ plain scheme would compute a band each. The steps:
 
 Two documents of similarity 0.85 miss each other in all tables with probability
 1e-4, and a pair right at the limit fails the comparison of MinHash values with
-probability 1e-3; more similar ones do either far more rarely. A bucket is never held in one task:
+probability 3e-6; more similar ones do either far more rarely. A bucket is never held in one task:
 blocks have at most ``BLOCK`` rows a side.
 
 Null and odd input: documents without words are linked with nothing. Rows
@@ -40,7 +40,7 @@ from stockroom.session import discard, intermediate_tables, materialize, share_c
 SIDE, BAND, VALUES = 8, 2, 256
 BLOCK = 1024
 #: Pairs whose MinHash values agree less than asked for by this many standard deviations are not verified.
-DEVIATIONS = 3
+DEVIATIONS = 5
 
 _BAND_BYTES = 4 * 2 * SIDE
 

@@ -95,6 +95,12 @@ def test_near_duplicates(documents):
     assert [groups[i] for i in (0, 1, 2, 3, 4, 5, 6, 7, 8)] == [0, 1, 2, 3, 4, 4, 4, 4, 8]
 
 
+def test_pair_at_the_limit_with_few_equal_minhashes(spark):
+    text = sentence(252, 42)  # 40 of 50 shingles are shared, but only 182 of 256 MinHash values
+    rows = spark.createDataFrame([(1, text), (2, f"{text} {sentence(253, 10)}")], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicate_groups(rows, 3, 80).collect()] == [1, 1]
+
+
 def test_one_row_of_each_group_stays(spark):
     near, other = sentence(1, 200), sentence(2, 200)
     rows = [(7, near), (7, near), (3, near + " end"), (None, near), (None, other), (None, other), (9, sentence(3, 50)),
