@@ -7,7 +7,8 @@ when the source is used. The steps:
 1. Targets: the budget is shared by weight; a source whose share exceeds
    ``max_repeats`` times its size stops there and the excess is shared again.
 2. Each source's documents are laid end to end in a fixed pseudo-random order,
-   as many times over as the target needs; the last one is cut at the target.
+   as many times over as the target needs. Of the last one only the words up to
+   the target count, but the mixed corpus holds it whole.
 3. A use of a document starts after some share of its source's demand. Inverting
    the schedule's integral gives the progress at which that share is reached:
    the use's training position. Sorting all uses by position gives the order.
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from stockroom.llm.text import first_words, word_count
+from stockroom.llm.text import word_count
 from stockroom.operators.prefix import positions, running_sums
 from stockroom.session import intermediate_tables, materialize
 
@@ -124,7 +125,7 @@ def _row_hash(documents: DataFrame) -> Column:
 def training_order(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: one row per use of a document, sorted by training position.
 
-    A use that the target cuts keeps only the words taken. The mix is decided on hashes of the rows; texts
+    Every use holds the whole text, so a source exceeds its target by less than one document. The mix is decided on hashes of the rows; texts
     only move to meet their uses and to be sorted. Equal rows are mixed one by one: one of them stands for all
     and meets the uses of each.
     """
@@ -132,7 +133,7 @@ def training_order(documents: DataFrame, **options) -> DataFrame:
     marked = documents.withColumn("_row", _row_hash(documents))
     with intermediate_tables() as kept:
         mixed = materialize(mix_sources(marked, keep=("doc_id", "_row"), **options).select(
-            F.col("doc_id").alias("_id"), F.col("_row").alias("_mixed"), F.col("size").alias("_size"), "uses"), "uses")
+            F.col("doc_id").alias("_id"), F.col("_row").alias("_mixed"), "uses"), "uses")
         repeated = materialize(mixed.groupBy(F.col("_id").alias("_again_id"), F.col("_mixed").alias("_again"))
                                .agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"), "repeated")
         kept.extend([mixed, repeated])
@@ -142,6 +143,4 @@ def training_order(documents: DataFrame, **options) -> DataFrame:
     stand_in = marked.join(repeated, row_again, "left_semi").dropDuplicates(["doc_id", "_row"])
     used = (marked.join(mixed.join(repeated, mixed_again, "left_anti"), same)
             .unionByName(stand_in.join(mixed, same)).withColumn("_use", F.explode("uses")))
-    text = F.when(F.col("_use.words") < F.col("_size"), first_words(F.col("text"), F.col("_use.words"))).otherwise(
-        F.col("text"))
-    return used.withColumn("text", text).orderBy("_use.position", "doc_id").select(*columns)
+    return used.orderBy("_use.position", "doc_id").select(*columns)

@@ -23,14 +23,6 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to and including its word number ``count``, white space kept as it is."""
-    start = F.length(text) - F.length(F.ltrim(text, F.lit(SPACES)))
-    body = F.ltrim(text, F.lit(SPACES))
-    rest = F.element_at(F.split(body, SPACE_RUN, (count + 1).cast("int")), -1)
-    return F.rtrim(F.substring(text, F.lit(1), (start + F.length(body) - F.length(rest)).cast("int")), F.lit(SPACES))
-
-
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later expressions, above all lambdas, read without computing them again.
 

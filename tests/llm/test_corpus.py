@@ -84,7 +84,7 @@ def test_mix_meets_targets(documents):
 def test_training_order_holds_every_use(documents):
     again = documents.where("doc_id between 3 and 6")
     repeated = documents.unionByName(again).withColumn("tags", F.create_map(F.lit("a"), "lang"))
-    expected = sorted((str(r.doc_id), u.words) for r in mixing.mix_sources(repeated).collect() for u in r.uses)
+    expected = sorted((str(r.doc_id), r.size) for r in mixing.mix_sources(repeated).collect() for _ in r.uses)
     rows = mixing.training_order(repeated).collect()
     assert sorted((str(r.doc_id), len(WORD.findall(r.text))) for r in rows) == expected
     assert rows[0].__fields__ == repeated.columns
