@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (
-    fingerprints, line_dedup, mixing, near_duplicates, packing, quality_rules, resharding, toxicity, url_filter, warc,
+    fingerprints, infill, line_dedup, mixing, near_duplicates, packing, quality_rules, resharding, simhash, toxicity,
+    url_filter, warc,
 )
 
 
@@ -87,3 +88,13 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy edited in its second half, with their likeness."""
     return fingerprints.compare_with_edited(read(spark, folder, "documents"))
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the output and the restored text."""
+    return infill.fill_in_middle(read(spark, folder, "documents"), with_output=False)
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most 4 bits, over 4-word shingles."""
+    return simhash.fingerprint_groups(read(spark, folder, "documents"))
