@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import activity, allocation, documents, forecast, marts, quality, reports, sketches, stock
 from stockroom.operators import publish
-from stockroom.plans.apply import close, edits, log, receive, simple
+from stockroom.plans.apply import close, edits, effects, log, ordered, receive, simple
 from stockroom.plans.apply.common import ApplyResult
 from stockroom.sources.tables import table_path
+from stockroom.session import intermediate_tables, materialize
 from stockroom.streaming import log_stream
 from stockroom.sources import documents as document_log
 from stockroom.sources.tables import read_doc_log
@@ -310,6 +311,15 @@ def document_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
     return log.document_verdict_summary(load_state(spark, folder), read_doc_log(spark, folder))
 
 
+def product_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that the document log adds or finally changes, all kinds applied in seq order."""
+    state = load_state(spark, folder)
+    with intermediate_tables() as kept:
+        judged = ordered.judge_in_order(state, read_doc_log(spark, folder))
+        kept.append(materialize(effects.product_changes(state, judged), "product-changes"))
+    return kept[0]
+
+
 def apply_document_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or publish_root(spark, f"log-{uuid.uuid4().hex[:12]}")
     return log.apply_document_log(load_state(spark, folder), read_doc_log(spark, folder), root)

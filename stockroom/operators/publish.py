@@ -24,7 +24,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.schema import STATE_TABLES
 from stockroom.sources.tables import State, load_state_from_paths, table_path
 
 CATALOG_SCHEMA = ("version string, table_name string, rows bigint, folder string, paths array<string>, "
@@ -110,6 +109,3 @@ def read_version(spark: SparkSession, root: str, version: str | None = None) ->
         raise FileNotFoundError(f"no complete version {version or ''} under {root}")
     return load_state_from_paths(spark, paths)
 
-
-def state_tables() -> tuple[str, ...]:
-    return STATE_TABLES

@@ -1,13 +1,10 @@
 """Applying the whole document log, publishing state versions, and resuming after a stop.
 
-The log is cut into consecutive segments of seq (``segment_width``; one
-segment when None). Within a segment the kinds are applied one after another
-in a fixed order (registrations, role changes, edits, deletes, shipments,
-opens, refusals, closes); each kind is exact in seq order among its own
-documents and sees the state left by the kinds before it. Documents of
-different kinds in the same segment are therefore ordered by kind, not by
-seq; narrower segments bring the result closer to a strict seq-order run at
-the cost of more jobs.
+Documents of all kinds are applied together in seq order (``ordered``), so each
+one sees what every earlier accepted document left. The log may be cut into
+consecutive segments of seq (``segment_width``); each segment starts from the state
+the one before it left, so cutting changes no verdict and only sets how much work a
+stop can lose.
 
 Every segment publishes a complete version (``operators.publish``) named
 after the segment, holding the state and that segment's verdicts. A restart
@@ -19,6 +16,7 @@ is applied by the next run, after everything published before that run.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,12 +24,14 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.publish import completed_versions, publish, read_catalog, read_version
 from stockroom.plans.apply import close, edits, receive, simple
+from stockroom.plans.apply.effects import state_after
+from stockroom.plans.apply.ordered import judge_in_order, largest_ids, verdicts_of
 from stockroom.schema import DOCUMENT_KINDS
-from stockroom.session import intermediate_tables, materialize
+from stockroom.session import intermediate_tables
 from stockroom.sources.documents import dedupe_documents
 from stockroom.sources.tables import State
 
-APPLY_ORDER = (
+KIND_JOBS = (
     ("user", simple.register_users),
     ("role", simple.change_user_roles),
     ("edit", edits.edit_products),
@@ -41,11 +41,6 @@ APPLY_ORDER = (
     ("refuse", simple.refuse_dispatches),
     ("close", close.close_dispatches),
 )
-_REWRITTEN = ("users", "products", "dispatch")
-
-
-def apply_kind_alone(state: State, doc_log: DataFrame, kind: str):
-    return dict(APPLY_ORDER)[kind](state, doc_log)
 
 
 def document_verdict_summary(state: State, doc_log: DataFrame) -> DataFrame:
@@ -55,7 +50,7 @@ def document_verdict_summary(state: State, doc_log: DataFrame) -> DataFrame:
     outside the eight.
     """
     parts = []
-    for kind, job in APPLY_ORDER:
+    for kind, job in KIND_JOBS:
         v = job(state, doc_log).verdicts
         parts.append(v.select("seq", F.lit(kind).alias("kind"),
                               F.coalesce("reason", F.lit("accepted")).alias("reason")))
@@ -66,16 +61,13 @@ def document_verdict_summary(state: State, doc_log: DataFrame) -> DataFrame:
             .agg(F.countDistinct("seq").alias("documents")))
 
 
-def apply_segment(state: State, docs: DataFrame) -> tuple[State, DataFrame]:
-    """Apply one segment's documents kind by kind; returns the new state and (seq, kind, accepted, reason)."""
-    verdicts = []
-    for kind, job in APPLY_ORDER:
-        result = job(state, docs)
-        verdicts.append(result.verdicts.withColumn("kind", F.lit(kind)))
-        changed = {name: materialize(df, f"state-{name}") for name, df in result.state.tables().items()
-                   if name in _REWRITTEN and df is not getattr(state, name)}
-        state = result.state.with_tables(**changed)
-    return state, reduce(DataFrame.unionByName, verdicts).select("seq", "kind", "accepted", "reason")
+def apply_segment(state: State, docs: DataFrame, known_ids: Mapping[str, int]) -> tuple[State, DataFrame]:
+    """Apply one segment's documents in seq order; returns the new state and (seq, kind, accepted, reason).
+
+    ``known_ids`` are the largest ids stored before the whole log (``ordered.largest_ids``).
+    """
+    judged = judge_in_order(state, docs, known_ids)
+    return state_after(state, judged), verdicts_of(judged)
 
 
 def _segment_name(segment: int) -> str:
@@ -85,6 +77,7 @@ def _segment_name(segment: int) -> str:
 def apply_document_log(state: State, doc_log: DataFrame, root: str, segment_width: int | None = None) -> DataFrame:
     """Apply the whole log segment by segment, publishing one version per segment.
 
+    ``state`` is the one stored before the log, also when a run resumes.
     Documents with a verdict published under ``root`` are skipped (resume).
     Returns the verdicts of all versions there.
     """
@@ -93,7 +86,7 @@ def apply_document_log(state: State, doc_log: DataFrame, root: str, segment_widt
     seg = F.floor(F.col("seq") / F.lit(segment_width)).cast("bigint") if segment_width else F.lit(0).cast("bigint")
     docs = docs.withColumn("segment", seg)
     done = completed_versions(spark, root)
-    current = state
+    current, known_ids = state, largest_ids(state)
     if done:
         current = read_version(spark, root)
         applied = published_verdicts(spark, root, sorted(done)).select(F.col("seq").alias("applied_seq"))
@@ -105,7 +98,8 @@ def apply_document_log(state: State, doc_log: DataFrame, root: str, segment_widt
         if name in done:
             name = f"{name}-after-{len(done)}"
         with intermediate_tables():
-            following, verdicts = apply_segment(current, docs.where(F.col("segment") == s).drop("segment"))
+            following, verdicts = apply_segment(current, docs.where(F.col("segment") == s).drop("segment"),
+                                                known_ids)
             publish(following, root, name, extra={"verdicts": verdicts})
         done.add(name)
         current = read_version(spark, root, name)

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.publish import completed_versions, publish, read_version
 from stockroom.plans.apply.log import apply_segment, published_verdicts
+from stockroom.plans.apply.ordered import largest_ids
 from stockroom.schema import DOC_LOG_SCHEMA, DOCUMENT_KINDS
+from stockroom.session import intermediate_tables
 from stockroom.sources.tables import State
 
 
@@ -99,7 +101,8 @@ def hourly_document_counts(spark: SparkSession, source: str, query_name: str, ch
 
 def apply_stream(spark: SparkSession, start: State, source: str, root: str, checkpoint: str,
                  trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Apply each micro-batch of new documents and publish a version per batch under ``root``."""
+    """Apply each micro-batch of new documents in seq order and publish a version per batch under ``root``."""
+    known_ids = largest_ids(start)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:08d}"
@@ -110,8 +113,9 @@ def apply_stream(spark: SparkSession, start: State, source: str, root: str, chec
         docs = batch.dropDuplicates(["seq"]).where(F.col("kind").isin(*DOCUMENT_KINDS))
         if done:
             docs = docs.join(published_verdicts(spark, root, done).select("seq"), "seq", "left_anti")
-        new_state, verdicts = apply_segment(state, docs)
-        publish(new_state, root, name, extra={"verdicts": verdicts})
+        with intermediate_tables():
+            new_state, verdicts = apply_segment(state, docs, known_ids)
+            publish(new_state, root, name, extra={"verdicts": verdicts})
 
     writer = (read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply_batch)
               .option("checkpointLocation", checkpoint))
@@ -122,7 +126,3 @@ def stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
     versions = sorted(v for v in completed_versions(spark, root) if v.startswith("batch-"))
     return published_verdicts(spark, root, versions)
 
-
-def latest_stream_state(spark: SparkSession, root: str) -> State:
-    return read_version(spark, root)
-
