@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, allocation, documents, forecast, marts, quality, reports, sketches, stock
+from stockroom.plans import activity, allocation, catalogue, documents, forecast, marts, purchasing, quality, reports
+from stockroom.plans import sketches, stock, tracing
 from stockroom.operators import publish
 from stockroom.plans.apply import close, edits, effects, log, ordered, receive, simple
 from stockroom.plans.apply.common import ApplyResult
@@ -374,3 +375,40 @@ def supplier_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.product_demand_forecast(load_state(spark, folder))
+
+
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "product_snapshots"))
+
+
+def recall_trace(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.recall_trace(load_state(spark, folder))
+
+
+def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.stock_ageing(load_state(spark, folder))
+
+
+def product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.product_versions(read_snapshots(spark, folder))
+
+
+def invoice_dispatches(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.invoice_dispatches(load_state(spark, folder), read_snapshots(spark, folder))
+
+
+def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.stockout_periods(read_snapshots(spark, folder))
+
+
+def stock_discrepancy_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.stock_discrepancy_periods(load_state(spark, folder), read_snapshots(spark, folder))
+
+
+def reorder_plan(spark: SparkSession, folder: str, as_of: _dt.datetime = _dt.datetime(2025, 6, 1)) -> DataFrame:
+    """What to order as of an instant (UTC)."""
+    return purchasing.reorder_plan(load_state(spark, folder), as_of.replace(tzinfo=as_of.tzinfo or _dt.timezone.utc))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return purchasing.frequent_product_sets(load_state(spark, folder).product_dispatch)
