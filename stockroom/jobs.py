@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.plans import activity, allocation, catalogue, documents, forecast, marts, purchasing, quality, reports
 from stockroom.plans import sketches, stock, tracing
 from stockroom.operators import publish
-from stockroom.plans.apply import close, edits, effects, log, ordered, receive, simple
+from stockroom.plans.apply import alone, effects, log, ordered, simple
 from stockroom.plans.apply.common import ApplyResult
 from stockroom.sources.tables import table_path
 from stockroom.session import intermediate_tables, materialize
 from stockroom.streaming import log_stream
 from stockroom.sources import documents as document_log
 from stockroom.sources.tables import read_doc_log
-from stockroom.sources.tables import load_state
+from stockroom.sources.tables import State, load_state
 
+from collections.abc import Callable
 import datetime as _dt
 import hashlib
 import uuid
@@ -35,11 +36,14 @@ def publish_root(spark: SparkSession, purpose: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/stockroom/{purpose}"
 
 
-def _published(spark: SparkSession, purpose: str, result: ApplyResult) -> DataFrame:
-    """Publish the state after an apply job together with its verdicts as one version; return the verdicts."""
+def _published(spark: SparkSession, folder: str, purpose: str,
+               job: Callable[[State, DataFrame], ApplyResult]) -> DataFrame:
+    """Run an apply job and publish the state after it together with its verdicts as one version; return the verdicts."""
     root = publish_root(spark, purpose)
     version = f"{purpose}-{uuid.uuid4().hex}"
-    publish.publish(result.state, root, version, extra={"verdicts": result.verdicts})
+    with intermediate_tables():
+        result = job(load_state(spark, folder), read_doc_log(spark, folder))
+        publish.publish(result.state, root, version, extra={"verdicts": result.verdicts})
     return spark.read.parquet(*publish.version_paths(spark, root, version)["verdicts"])
 
 
@@ -252,43 +256,35 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receive_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    result = receive.receive_shipments(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "receive-shipments", result)
+    return _published(spark, folder, "receive-shipments", alone.receive_shipments)
 
 
 def open_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    result = simple.open_dispatches(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "open-dispatches", result)
+    return _published(spark, folder, "open-dispatches", simple.open_dispatches)
 
 
 def close_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    result = close.close_dispatches(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "close-dispatches", result)
+    return _published(spark, folder, "close-dispatches", alone.close_dispatches)
 
 
 def refuse_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    result = simple.refuse_dispatches(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "refuse-dispatches", result)
+    return _published(spark, folder, "refuse-dispatches", simple.refuse_dispatches)
 
 
 def edit_products(spark: SparkSession, folder: str) -> DataFrame:
-    result = edits.edit_products(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "edit-products", result)
+    return _published(spark, folder, "edit-products", alone.edit_products)
 
 
 def delete_products(spark: SparkSession, folder: str) -> DataFrame:
-    result = simple.delete_products(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "delete-products", result)
+    return _published(spark, folder, "delete-products", simple.delete_products)
 
 
 def change_user_roles(spark: SparkSession, folder: str) -> DataFrame:
-    result = simple.change_user_roles(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "change-user-roles", result)
+    return _published(spark, folder, "change-user-roles", simple.change_user_roles)
 
 
 def register_users(spark: SparkSession, folder: str) -> DataFrame:
-    result = simple.register_users(load_state(spark, folder), read_doc_log(spark, folder))
-    return _published(spark, "register-users", result)
+    return _published(spark, folder, "register-users", simple.register_users)
 
 
 def dispatch_history_mart(spark: SparkSession, folder: str) -> DataFrame:

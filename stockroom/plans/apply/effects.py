@@ -7,6 +7,8 @@ stock and the catalogue entry as they stood right after their document.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from stockroom.operators.neighbours import neighbours
 from stockroom.operators.prefix import running_sums
 from stockroom.plans.apply.common import with_new_ids
 from stockroom.plans.apply.ordered import JudgedLog
-from stockroom.schema import SHIPMENT_STATUS_ACCEPTED, STATUS_CLOSED, STATUS_OPEN, STATUS_REFUSED
+from stockroom.schema import DOCUMENT_KINDS, SHIPMENT_STATUS_ACCEPTED, STATUS_CLOSED, STATUS_OPEN, STATUS_REFUSED
 from stockroom.sources.tables import State
 
 _ENTRY = ("name", "description", "price")
@@ -85,49 +87,70 @@ def _product_history(state: State, log: JudgedLog, product_ids: DataFrame) -> Da
                        "barcode", (F.col("kind") == "delete").alias("is_delete"))
 
 
-def state_after(state: State, log: JudgedLog) -> State:
-    """The state that the accepted documents leave, with new records numbered after the stored ones."""
-    no_one = F.lit(None).cast("bigint")
-    stored, new = products_after(state, log)
-    added = with_new_ids(new, state.products, ["seq", "line_no"], "id")
-    products = stored.select(state.products.columns).unionByName(added.select(state.products.columns))
-    product_ids = state.products.select("barcode", F.col("id").alias("product_id")).union(added.select("barcode", "id"))
-
+def state_after(state: State, log: JudgedLog, kinds: Collection[str] = DOCUMENT_KINDS) -> State:
+    """The state that the accepted documents leave, with new records numbered after the stored ones.
+
+    ``kinds`` are those of the log; tables that they cannot change stay as they are.
+    """
+    kinds, before = set(kinds), state
+    product_ids = state.products.select("barcode", F.col("id").alias("product_id"))
+    if kinds & {"shipment", "close", "edit", "delete"}:
+        stored, new = products_after(state, log)
+        products = stored.select(state.products.columns)
+        if "shipment" in kinds:
+            added = with_new_ids(new, state.products, ["seq", "line_no"], "id")
+            products = products.unionByName(added.select(state.products.columns))
+            product_ids = product_ids.union(added.select("barcode", "id"))
+        state = state.with_tables(products=products).append("product_history", _product_history(before, log, product_ids))
+    lines = log.lines.drop("product_id", "kind").join(product_ids, "barcode")
+    if kinds & {"role", "user"}:
+        state = _with_users(state, log)
+    if "shipment" in kinds:
+        state = _with_shipments(state, log, lines)
+    if kinds & {"close", "refuse"}:
+        state = _with_ended_dispatches(state, log)
+    if "open" in kinds:
+        state = _with_opened_dispatches(state, log, lines)
+    return state
+
+
+def _with_users(state: State, log: JudgedLog) -> State:
     roles = _accepted(log, "role").groupBy(F.col("user_id").alias("id")).agg(F.max_by("access", "seq").alias("new_access"))
-    users = state.users.join(roles, "id", "left").withColumn("access", F.coalesce("new_access", "access")).select(state.users.columns)
+    users = state.users.join(roles, "id", "left").withColumn("access", F.coalesce("new_access", "access"))
     registered = with_new_ids(_accepted(log, "user"), state.users, ["seq"], "id").withColumn("is_delete", F.lit(False))
+    return state.with_tables(users=users.select(state.users.columns).unionByName(registered.select(state.users.columns)))
 
-    lines = log.lines.drop("product_id", "kind").join(product_ids, "barcode")
-    shipped = with_new_ids(_accepted(log, "shipment"), state.shipments, ["seq"], "shipment_id")
-    shipments = shipped.select(F.col("shipment_id").alias("id"), F.col("partner_id").alias("supplier_id"), "employee_id",
-                               F.lit(SHIPMENT_STATUS_ACCEPTED).alias("status_id"), "date")
-    received = lines.join(shipped.select("seq", "shipment_id"), "seq")
-    shipment_history = received.select("seq").join(shipped, "seq").select(
-        F.col("date").alias("datetime"), F.col("partner_id").alias("supplier_id"), "employee_id",
-        F.lit(SHIPMENT_STATUS_ACCEPTED).alias("status_id"), "shipment_id")
-
-    opened = with_new_ids(_accepted(log, "open").drop("dispatch_id"), state.dispatch, ["seq"], "dispatch_id")
-    booked = lines.join(opened.select("seq", "dispatch_id", "date", "partner_id"), "seq")
-    ended = _accepted(log, "close", "refuse").where("kind = 'refuse' or has_lines")
+
+def _with_shipments(state: State, log: JudgedLog, lines: DataFrame) -> State:
+    """One shipment per document; one line and one history row per product line."""
+    received = with_new_ids(_accepted(log, "shipment"), state.shipments, ["seq"], "shipment_id").select(
+        "seq", "shipment_id", F.col("partner_id").alias("supplier_id"), "employee_id",
+        F.lit(SHIPMENT_STATUS_ACCEPTED).alias("status_id"), "date")
+    lines = lines.select("seq", "product_id", F.col("amount").alias("product_amount")).join(received, "seq")
+    return (state.append("shipments", received.withColumnRenamed("shipment_id", "id").drop("seq"))
+            .append("products_shipments", lines.select("shipment_id", "product_id", "product_amount"))
+            .append("shipment_history", lines.select(F.col("date").alias("datetime"), "supplier_id", "employee_id", "status_id",
+                                                     "shipment_id")))
+
+
+def _with_ended_dispatches(state: State, log: JudgedLog) -> State:
+    """Closed and refused dispatches; a close leaves one history row per line, a refusal one row."""
     status = F.when(F.col("kind") == "close", F.lit(STATUS_CLOSED)).otherwise(F.lit(STATUS_REFUSED))
-    changes = ended.select(F.col("dispatch_id").alias("id"), status.alias("new_status"), F.col("employee_id").alias("new_employee"))
-    now = {"status_id": F.coalesce("new_status", "status_id"),
-           "employee_id": F.when(F.col("new_status").isNotNull(), F.col("new_employee")).otherwise(F.col("employee_id"))}
-    dispatch = state.dispatch.join(changes, "id", "left").select(
-        *[now.get(c, F.col(c)).alias(c) for c in state.dispatch.columns]).unionByName(opened.select(
-            F.col("dispatch_id").alias("id"), "date", no_one.alias("employee_id"), F.lit(STATUS_OPEN).alias("status_id"),
-            "date_create", F.col("partner_id").alias("customer_id")))
-    # A close leaves one history row per line, a refusal one row.
-    closing = log.lines.where("kind = 'close'").select("seq").join(ended, "seq").union(
-        ended.where("kind = 'refuse'").select("seq", *[c for c in ended.columns if c != "seq"]))
-    dispatch_history = booked.select("date", no_one.alias("employee_id"), F.lit(STATUS_OPEN).alias("status_id"),
-                                     F.col("partner_id").alias("customer_id"), "dispatch_id").unionByName(
-        closing.select("date", "employee_id", status.alias("status_id"), F.col("partner_id").alias("customer_id"), "dispatch_id"))
-
-    return (state.with_tables(products=products, users=users, dispatch=dispatch)
-            .append("users", registered.select(state.users.columns)).append("shipments", shipments)
-            .append("products_shipments", received.select("shipment_id", "product_id", F.col("amount").alias("product_amount")))
-            .append("shipment_history", shipment_history)
-            .append("product_dispatch", booked.select("dispatch_id", "product_id", F.col("amount").alias("product_amount")))
-            .append("dispatch_history", dispatch_history)
-            .append("product_history", _product_history(state, log, product_ids)))
+    ended = _accepted(log, "close", "refuse").where("kind = 'refuse' or has_lines").select(
+        "seq", "kind", "date", "employee_id", status.alias("status_id"), F.col("partner_id").alias("customer_id"), "dispatch_id")
+    changes = ended.select(F.col("dispatch_id").alias("id"), F.struct("status_id", "employee_id").alias("end"))
+    now = {c: F.when(F.col("end").isNotNull(), F.col("end")[c]).otherwise(F.col(c)).alias(c) for c in ("status_id", "employee_id")}
+    dispatch = state.dispatch.join(changes, "id", "left").select(*[now.get(c, F.col(c)) for c in state.dispatch.columns])
+    history = ended.where("kind = 'refuse'").unionByName(log.lines.where("kind = 'close'").select("seq").join(ended, "seq"))
+    return state.with_tables(dispatch=dispatch).append("dispatch_history", history.drop("seq", "kind"))
+
+
+def _with_opened_dispatches(state: State, log: JudgedLog, lines: DataFrame) -> State:
+    """One dispatch per document; one booked line and one history row per product line."""
+    opened = with_new_ids(_accepted(log, "open").drop("dispatch_id", "employee_id"), state.dispatch, ["seq"], "dispatch_id").select(
+        "seq", "dispatch_id", "date", F.lit(None).cast("bigint").alias("employee_id"), F.lit(STATUS_OPEN).alias("status_id"),
+        "date_create", F.col("partner_id").alias("customer_id"))
+    lines = lines.select("seq", "product_id", F.col("amount").alias("product_amount")).join(opened, "seq")
+    return (state.append("dispatch", opened.withColumnRenamed("dispatch_id", "id").drop("seq"))
+            .append("product_dispatch", lines.select("dispatch_id", "product_id", "product_amount"))
+            .append("dispatch_history", lines.select("date", "employee_id", "status_id", "customer_id", "dispatch_id")))

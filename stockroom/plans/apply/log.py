@@ -23,23 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.publish import completed_versions, publish, read_catalog, read_version
-from stockroom.plans.apply import close, edits, receive, simple
+from stockroom.plans.apply import alone, simple
 from stockroom.plans.apply.effects import state_after
 from stockroom.plans.apply.ordered import judge_in_order, largest_ids, verdicts_of
 from stockroom.schema import DOCUMENT_KINDS
-from stockroom.session import intermediate_tables
+from stockroom.session import intermediate_tables, materialize
 from stockroom.sources.documents import dedupe_documents
 from stockroom.sources.tables import State
 
 KIND_JOBS = (
     ("user", simple.register_users),
     ("role", simple.change_user_roles),
-    ("edit", edits.edit_products),
+    ("edit", alone.edit_products),
     ("delete", simple.delete_products),
-    ("shipment", receive.receive_shipments),
+    ("shipment", alone.receive_shipments),
     ("open", simple.open_dispatches),
     ("refuse", simple.refuse_dispatches),
-    ("close", close.close_dispatches),
+    ("close", alone.close_dispatches),
 )
 
 
@@ -49,6 +49,12 @@ def document_verdict_summary(state: State, doc_log: DataFrame) -> DataFrame:
     reason is 'accepted' for accepted documents and 'unknown_kind' for kinds
     outside the eight.
     """
+    with intermediate_tables() as kept:
+        kept.append(materialize(_verdict_counts(state, doc_log), "verdict-counts"))
+    return kept[0]
+
+
+def _verdict_counts(state: State, doc_log: DataFrame) -> DataFrame:
     parts = []
     for kind, job in KIND_JOBS:
         v = job(state, doc_log).verdicts

@@ -34,7 +34,7 @@ several parts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Set
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,6 +62,8 @@ _FIELDS = {
     "user": {c: c for c in ("surname", "name", "patronymic", "login", "password", "access")},
 }
 _LINE = {"line_no": "int", "barcode": "string", "amount": "int", "name": "string", "description": "string", "price": "int"}
+_TYPES = {c: "string" for c in ("date", "date_create", "name", "description", "surname", "patronymic", "login", "password")} | {
+    c: "bigint" for c in ("partner_id", "employee_id", "dispatch_id", "product_id", "user_id")} | {"price": "int", "access": "int"}
 #: Stages of a document's rules.
 HEADER, LINE, WHOLE = range(3)
 #: Place of the rules that depend on earlier documents among a stage's rules.
@@ -87,8 +89,8 @@ def _least(*failures: Column) -> Column:
     return F.array_min(F.array_compact(F.array(*failures)))
 
 
-def _parsed(doc_log: DataFrame) -> DataFrame:
-    """All documents in common columns, one row per seq."""
+def _parsed(doc_log: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """Documents of some kinds in common columns, one row per seq."""
     def of_kind(kind: str) -> DataFrame:
         docs = documents_of(doc_log, kind)
         if "lines" in docs.columns:
@@ -98,15 +100,26 @@ def _parsed(doc_log: DataFrame) -> DataFrame:
         return docs.select("seq", F.lit(kind).alias("kind"), "bad_json", *[F.col(c) for c in docs.columns if c == "lines"],
                            *[F.col(source).alias(name) for name, source in _FIELDS[kind].items()])
 
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(of_kind, DOCUMENT_KINDS))
+    docs = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(of_kind, kinds))
+    lines = "array<struct<" + ", ".join(f"{n}: {t}" for n, t in _LINE.items()) + ">>"
+    absent = {c: t for c, t in {**_TYPES, "lines": lines}.items() if c not in docs.columns}
+    return docs.select("*", *[F.lit(None).cast(t).alias(c) for c, t in absent.items()])
 
 
-def _people(docs: DataFrame, users: DataFrame, access_roles: DataFrame) -> DataFrame:
+def _people(docs: DataFrame, users: DataFrame, access_roles: DataFrame, roles_change: bool) -> DataFrame:
     """Per seq the users that a document names (partner, employee, person), each with the role held at that seq."""
     slots = {"partner": "partner_id", "employee": "employee_id", "person": "user_id"}
     named = docs.where("not bad_json").select("seq", F.inline(F.array(*[
         F.struct(F.lit(slot).alias("slot"), F.col(c).alias("id")) for slot, c in slots.items()]))).where("id is not null")
     named = named.join(users.select("id", F.col("access").alias("stored")), "id")
+    held = named.select("seq", "slot", F.col("stored").alias("access"))
+    if roles_change:
+        held = _roles_in_time(docs, named, users, access_roles)
+    return held.groupBy("seq").agg(*[F.max(F.when(F.col("slot") == slot, F.struct("access"))).alias(slot) for slot in slots])
+
+
+def _roles_in_time(docs: DataFrame, named: DataFrame, users: DataFrame, access_roles: DataFrame) -> DataFrame:
+    """The role of each named user after the last accepted role change before the document."""
     changes = (docs.where("kind = 'role' and not bad_json").select("seq", F.col("user_id").alias("id"), "access")
                .join(access_roles.select(F.col("id").alias("access")).distinct(), "access", "left_semi")
                .join(users.select("id"), "id", "left_semi"))
@@ -117,8 +130,7 @@ def _people(docs: DataFrame, users: DataFrame, access_roles: DataFrame) -> DataF
         "now": F.when(F.col("slot") == "~change", F.struct("access"))}).where("slot <> '~change'").select(
         "seq", "slot", F.coalesce("now.access", "stored").alias("access"))
     fixed = named.join(changed, "id", "left_anti").select("seq", "slot", F.col("stored").alias("access"))
-    return moving.union(fixed).groupBy("seq").agg(
-        *[F.max(F.when(F.col("slot") == slot, F.struct("access"))).alias(slot) for slot in slots])
+    return moving.union(fixed)
 
 
 def _claim() -> Column:
@@ -185,19 +197,33 @@ def _line_failure() -> Column:
 
 
 class _Contest:
-    """The documents and lines whose verdict depends on earlier verdicts."""
+    """The documents and lines whose verdict depends on earlier verdicts; tables that no kind needs are None."""
 
-    def __init__(self, state: State, heads: DataFrame, lines: DataFrame):
+    def __init__(self, state: State, heads: DataFrame, lines: DataFrame, kinds: Set[str]):
         candidate = F.col("fixed").isNull()
         claims = heads.where("claim is not null").select(
-            "seq", "kind", "claim", candidate.alias("candidate"), (F.col("kind") != "close") | F.col("has_lines"))
-        claims = claims.toDF("seq", "kind", "claim", "candidate", "takes")
+            "seq", "kind", "claim", candidate.alias("candidate"), ((F.col("kind") != "close") | F.col("has_lines")).alias("takes"))
         several = claims.groupBy("claim").agg(F.count("*").alias("n"), F.max(F.col("candidate") & F.col("takes")).alias("c"))
-        self.claims = materialize(claims.join(several.where("n > 1 and c").select("claim"), "claim", "left_semi"), "claims")
+        self.claims = self.reads = self.moves = self.new_lines = self.edits = self.names = None
+        if kinds & {"shipment", "open", "close", "refuse"}:
+            self.claims = materialize(claims.join(several.where("n > 1 and c").select("claim"), "claim", "left_semi"), "claims")
 
         lines = lines.join(heads.select("seq", candidate.alias("candidate")), "seq")
-        moves = lines.where("kind in ('shipment', 'close') and candidate").select(
-            "seq", "barcode", F.when(F.col("kind") == "close", -F.col("amount")).otherwise(F.col("amount")).cast("bigint").alias("units"))
+        if kinds & {"open", "close"}:
+            self._find_contested_stock(lines)
+        if "shipment" in kinds:
+            self.new_lines = materialize(lines.where("kind = 'shipment' and barcode is not null and stock is null").select(
+                "seq", "line_no", "barcode", "name", "candidate"), "new-lines")
+        if "edit" in kinds:
+            self.edits = materialize(heads.where("kind = 'edit' and known_product is not null and name is not null").select(
+                "seq", "product_id", "name", "stored_name", candidate.alias("candidate")), "edits")
+        if kinds & {"shipment", "edit"}:
+            self._find_contested_names(state.products)
+
+    def _find_contested_stock(self, lines: DataFrame) -> None:
+        """Lines that closes might leave without stock, and all that moves the stock of their barcodes."""
+        units = F.when(F.col("kind") == "close", -F.col("amount")).otherwise(F.col("amount")).cast("bigint")
+        moves = lines.where("kind in ('shipment', 'close') and candidate").select("seq", "barcode", units.alias("units"), "candidate")
         # Stock can fall no lower than all closes together bring it.
         lowest = moves.where("units < 0").groupBy("barcode").agg(F.sum("units").alias("closes"))
         reads = lines.where("kind <> 'shipment' and barcode is not null").join(lowest, "barcode", "left")
@@ -209,15 +235,16 @@ class _Contest:
         self.reads = materialize(reads.where(~safe).select("seq", "line_no", "barcode", "stock", "amount", need.alias("need"),
                                                            "candidate"), "stock-reads")
         self.moves = materialize(moves.join(self.reads.select("barcode").distinct(), "barcode", "left_semi"), "moves")
-        self.new_lines = materialize(lines.where("kind = 'shipment' and barcode is not null and stock is null").select(
-            "seq", "line_no", "barcode", "name", "candidate"), "new-lines")
-
-        self.edits = materialize(heads.where("kind = 'edit' and known_product is not null and name is not null").select(
-            "seq", "product_id", "name", "stored_name", candidate.alias("candidate")), "edits")
-        # A name is contested when two products could hold it.
-        wanted = self.edits.select("name", F.concat(F.lit("id "), "product_id").alias("holder")).union(
-            self.new_lines.where("name is not null").select("name", F.concat(F.lit("barcode "), "barcode")))
-        stored = state.products.join(wanted.select("name").distinct(), "name", "left_semi")
+
+    def _find_contested_names(self, products: DataFrame) -> None:
+        """Names that two products could hold, with the number of stored holders."""
+        wanted = []
+        if self.edits is not None:
+            wanted.append(self.edits.select("name", F.concat(F.lit("id "), "product_id").alias("holder")))
+        if self.new_lines is not None:
+            wanted.append(self.new_lines.where("name is not null").select("name", F.concat(F.lit("barcode "), "barcode").alias("holder")))
+        wanted = reduce(DataFrame.union, wanted)
+        stored = products.join(wanted.select("name").distinct(), "name", "left_semi")
         holders = wanted.withColumn("stored", F.lit(0)).union(
             stored.select("name", F.concat(F.lit("id "), "id"), F.lit(1))).groupBy("name", "holder").agg(F.max("stored").alias("stored"))
         self.names = materialize(holders.groupBy("name").agg(F.count("*").alias("n"), F.sum("stored").alias("stored"))
@@ -226,52 +253,74 @@ class _Contest:
     def failures(self, rejected: DataFrame) -> DataFrame:
         """(seq, candidate, failure) of documents that fail if the candidates not in ``rejected`` are accepted."""
         accepted = lambda rows: rows.where("candidate").join(rejected, "seq", "left_anti")
+        found, reads, changes = [], [], []
+        if self.claims is not None:
+            found.append(self._lost_claims(accepted(self.claims.where("takes"))))
+        created = None
+        if self.new_lines is not None:
+            # The first accepted shipment of a new barcode creates the product, with the name on its line.
+            created = accepted(self.new_lines).groupBy("barcode").agg(
+                F.min(F.struct(F.col("seq").alias("since"), "name")).alias("created"))
+            fresh = self.new_lines.join(created, "barcode", "left").where("created is null or created.since >= seq")
+            same_name = Window.partitionBy("seq", "name").orderBy("line_no")
+            again = (F.row_number().over(same_name) > 1).cast("int")
+            reads.append(fresh.withColumn("again", again).join(self.names, "name").select(
+                _key("name", "name"), "seq", "candidate", "line_no", (F.col("stored") + F.col("again")).alias("stored")))
+            changes.append(created.select(_key("name", "created.name"), F.col("created.since").alias("seq"), F.lit(1).alias("units")))
+        if self.edits is not None:
+            edits = neighbours(self.edits.join(rejected.withColumn("out", F.lit(True)), "seq", "left"), ["product_id"], ["seq"],
+                               before={"earlier": F.when(F.col("candidate") & F.col("out").isNull(), F.struct("name"))})
+            edits = edits.withColumn("held_name", F.coalesce("earlier.name", "stored_name"))
+            own = (F.col("held_name") == F.col("name")).cast("int")
+            reads.append(edits.join(self.names, "name").select(
+                _key("name", "name"), "seq", "candidate", F.lit(-1).alias("line_no"), (F.col("stored") - own).alias("stored")))
+            done = edits.where("candidate and out is null")
+            changes += [done.select(_key("name", "name"), "seq", F.lit(1).alias("units")),
+                        done.select(_key("name", "held_name"), "seq", F.lit(-1).alias("units"))]
+        if self.reads is not None:
+            known = F.col("stock").isNotNull()
+            asked = self.reads
+            if created is not None:
+                asked = asked.join(created, "barcode", "left")
+                known = known | F.coalesce(F.col("created.since") < F.col("seq"), F.lit(False))
+            reads.append(asked.select(
+                _key("barcode", "barcode"), "seq", "candidate", "line_no", F.coalesce("stock", F.lit(0)).alias("stored"), "need",
+                F.col("amount").isNotNull().alias("counts"), known.alias("known")))
+            changes.append(accepted(self.moves).select(_key("barcode", "barcode"), "seq", "units"))
+        if reads:
+            found.append(self._short_or_taken(reads, changes))
+        return reduce(DataFrame.union, found).groupBy("seq", "candidate").agg(F.min("failure").alias("failure"))
 
+    def _lost_claims(self, takers: DataFrame) -> DataFrame:
+        """Documents that name what an earlier accepted one took."""
         reason = F.when(F.col("kind") == "close", "closed").when(F.col("kind") == "refuse", "refused").otherwise("date_taken")
-        winners = accepted(self.claims.where("takes")).groupBy("claim").agg(
-            F.min(F.struct(F.col("seq").alias("first"), reason.alias("reason"))).alias("winner"))
-        lost = self.claims.join(winners, "claim").where("winner.first < seq")
-        found = [lost.select("seq", "candidate", F.when(F.col("kind") == "shipment", _fail(F.lit(True), WHOLE, 0, F.col("winner.reason")))
-                             .otherwise(_fail(F.lit(True), HEADER, _TAKEN, F.col("winner.reason"))).alias("failure"))]
-
-        # The first accepted shipment of a new barcode creates the product, with the name on its line.
-        created = accepted(self.new_lines).groupBy("barcode").agg(
-            F.min(F.struct(F.col("seq").alias("since"), "name")).alias("created"))
-        edits = neighbours(self.edits.join(rejected.withColumn("out", F.lit(True)), "seq", "left"), ["product_id"], ["seq"], before={
-            "earlier": F.when(F.col("candidate") & F.col("out").isNull(), F.struct("name"))})
-        edits = edits.withColumn("held_name", F.coalesce("earlier.name", "stored_name"))
-        done = edits.where("candidate and out is null")
-        fresh = self.new_lines.join(created, "barcode", "left").where("created is null or created.since >= seq")
-        same_name = Window.partitionBy("seq", "name").orderBy("line_no")
-        fresh = fresh.withColumn("again", F.row_number().over(same_name) > 1)
-
-        # One timeline of changes and reads: a read sums up the changes before its seq.
-        barcode, name = (lambda c: F.concat(F.lit("barcode "), c)), (lambda c: F.concat(F.lit("name "), c))
-        changes = (accepted(self.moves.withColumn("candidate", F.lit(True))).select(barcode("barcode").alias("key"), "seq", "units")
-                   .union(done.select(name("name"), "seq", F.lit(1))).union(done.select(name("held_name"), "seq", F.lit(-1)))
-                   .union(created.select(name("created.name"), "created.since", F.lit(1))))
-        reads = (self.reads.join(created, "barcode", "left").select(
-                    barcode("barcode").alias("key"), "seq", "candidate", "line_no", F.coalesce("stock", F.lit(0)).cast("bigint").alias("stored"),
-                    "need", F.col("amount").isNotNull().alias("counts"),
-                    (F.col("stock").isNotNull() | F.coalesce(F.col("created.since") < F.col("seq"), F.lit(False))).alias("known"))
-                 .unionByName(edits.join(self.names, "name").select(
-                    name("name").alias("key"), "seq", "candidate", F.lit(-1).alias("line_no"),
-                    (F.col("stored") - (F.col("held_name") == F.col("name")).cast("int")).alias("stored")), allowMissingColumns=True)
-                 .unionByName(fresh.join(self.names, "name").select(
-                    name("name").alias("key"), "seq", "candidate", "line_no", (F.col("stored") + F.col("again").cast("int")).alias("stored")),
-                    allowMissingColumns=True))
-        asked = reads.select("key").distinct()
-        timeline = reads.withColumn("units", F.lit(0).cast("bigint")).withColumn("change", F.lit(0)).unionByName(
-            changes.join(asked, "key", "left_semi").withColumn("change", F.lit(1)), allowMissingColumns=True)
+        winners = takers.groupBy("claim").agg(F.min(F.struct(F.col("seq").alias("first"), reason.alias("reason"))).alias("winner"))
+        at_end, reason = F.col("kind") == "shipment", F.col("winner.reason")
+        failure = F.coalesce(_fail(at_end, WHOLE, 0, reason), _fail(~at_end, HEADER, _TAKEN, reason))
+        return self.claims.join(winners, "claim").where("winner.first < seq").select("seq", "candidate", failure.alias("failure"))
+
+    @staticmethod
+    def _short_or_taken(reads: list[DataFrame], changes: list[DataFrame]) -> DataFrame:
+        """Lay changes and reads of stock and names on one timeline; a read sums up the changes before its seq."""
+        asked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reads)
+        for column, kind in (("need", "bigint"), ("counts", "boolean"), ("known", "boolean")):
+            if column not in asked.columns:
+                asked = asked.withColumn(column, F.lit(None).cast(kind))
+        made = reduce(DataFrame.union, changes).join(asked.select("key").distinct(), "key", "left_semi")
+        timeline = asked.withColumn("units", F.lit(0)).withColumn("change", F.lit(0)).unionByName(
+            made.withColumn("change", F.lit(1)), allowMissingColumns=True)
         summed = running_sums(timeline, ["key"], ["seq", "change"], {"total": F.col("units")}).where("change = 0")
-        level, of_stock = F.col("stored") + F.col("total"), F.col("known").isNotNull()
-        found.append(summed.select("seq", "candidate", _least(
-            _fail(of_stock & ~F.col("known"), LINE, 0, "unknown_barcode", F.col("line_no")),
-            _fail(of_stock & F.col("counts") & (level < F.col("need")), LINE, 1, "short_stock", F.col("line_no")),
-            _fail(~of_stock & (level > 0) & (F.col("line_no") < 0), HEADER, _TAKEN, "name_taken"),
-            _fail(~of_stock & (level > 0) & (F.col("line_no") >= 0), LINE, 2, "name_taken", F.col("line_no"))).alias("failure"))
-            .where("failure is not null"))
-        return reduce(DataFrame.union, found).groupBy("seq", "candidate").agg(F.min("failure").alias("failure"))
+        level, of_stock, line = F.col("stored") + F.col("total"), F.col("known").isNotNull(), F.col("line_no")
+        return summed.select("seq", "candidate", _least(
+            _fail(of_stock & ~F.col("known"), LINE, 0, "unknown_barcode", line),
+            _fail(of_stock & F.col("counts") & (level < F.col("need")), LINE, 1, "short_stock", line),
+            _fail(~of_stock & (level > 0) & (line < 0), HEADER, _TAKEN, "name_taken"),
+            _fail(~of_stock & (level > 0) & (line >= 0), LINE, 2, "name_taken", line)).alias("failure")).where("failure is not null")
+
+
+def _key(kind: str, column: str) -> Column:
+    """The key of a barcode or a name on the common timeline."""
+    return F.concat(F.lit(f"{kind} "), column).alias("key")
 
 
 def largest_ids(state: State) -> dict[str, int]:
@@ -279,16 +328,17 @@ def largest_ids(state: State) -> dict[str, int]:
     return {name: getattr(state, name).agg(F.max("id")).first()[0] or 0 for name in ("users", "products", "dispatch")}
 
 
-def judge_in_order(state: State, doc_log: DataFrame, known_ids: Mapping[str, int] | None = None) -> JudgedLog:
-    """Judge all documents of the eight kinds in seq order; others are left out."""
+def judge_in_order(state: State, doc_log: DataFrame, known_ids: Mapping[str, int] | None = None,
+                   kinds: Collection[str] = DOCUMENT_KINDS) -> JudgedLog:
+    """Judge all documents of ``kinds`` in seq order; others are left out."""
     def known(name: str) -> DataFrame:
         table = getattr(state, name)
         return table if known_ids is None else table.where(F.col("id") <= known_ids[name])
 
     with intermediate_tables() as kept:
-        docs = materialize(_parsed(dedupe_documents(doc_log)).withColumn("claim", _claim()), "parsed-documents")
+        docs = materialize(_parsed(dedupe_documents(doc_log), kinds).withColumn("claim", _claim()), "parsed-documents")
         claims = _stored_claims(state, known("dispatch")).join(docs.select("claim").distinct(), "claim", "left_semi")
-        people = _people(docs, known("users"), state.access_roles)
+        people = _people(docs, known("users"), state.access_roles, "role" in kinds)
         roles = state.access_roles.select(F.col("id").alias("access"), F.lit(True).alias("known_role")).distinct()
         edited = known("products").select(F.col("id").alias("product_id"), F.col("name").alias("stored_name"),
                                           F.lit(True).alias("known_product")).join(
@@ -313,7 +363,7 @@ def judge_in_order(state: State, doc_log: DataFrame, known_ids: Mapping[str, int
             _least(_header_failure(), F.col("line_failure")).alias("fixed"))
         heads = materialize(heads, "document-heads")
 
-        contest = _Contest(state, heads, lines)
+        contest = _Contest(state, heads, lines, set(kinds))
         failures, seen = None, (0, None)
         while True:
             rejected = heads.select("seq").limit(0) if failures is None else failures.where("candidate").select("seq")

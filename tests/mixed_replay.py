@@ -134,8 +134,8 @@ class Store:
         self.registered[tuple(d[k] for k in FIELDS["user"][0])] += 1
 
 
-def replay_log(folder):
-    """(store after the log, {seq: reason or None})."""
+def replay_log(folder, kinds=tuple(FIELDS)):
+    """(store after the documents of ``kinds``, {seq: reason or None})."""
     store = Store(folder)
-    documents = {r["seq"]: r for r in read(folder, "doc_log") if r["kind"] in FIELDS}
+    documents = {r["seq"]: r for r in read(folder, "doc_log") if r["kind"] in kinds}
     return store, {seq: store.apply(documents[seq]["kind"], documents[seq]["payload"]) for seq in sorted(documents)}
