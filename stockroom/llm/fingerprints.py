@@ -18,6 +18,8 @@ have equal fingerprints wherever they stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +54,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(most == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(most, F.lit(1)))
 
 
-def with_next(documents: DataFrame, columns: list[str], ids: DataFrame, stretches: int | None = None) -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], ids: DataFrame, prepare: Callable[[DataFrame], DataFrame],
+              stretches: int | None = None) -> DataFrame:
     """Add ``_next``: a struct of ``columns`` of the row with the next larger doc_id; the last row gets the first's.
 
+    ``prepare`` derives further columns once the rows have reached their stretch, so only ``documents`` travels.
+
     Rows are cut into stretches of doc_ids, and each stretch also gets a copy of the row that follows it, so
     the neighbour is found within a stretch and no task holds the whole order. Only the stretches' first ids
     pass through the driver; they are found on ``ids``, the table that ``documents`` was derived from. Rows
@@ -74,10 +79,10 @@ def with_next(documents: DataFrame, columns: list[str], ids: DataFrame, stretche
         F.struct(own.alias("stretch"), F.lit(0).alias("copy")),
         F.when(F.array_contains(bounds, F.col("doc_id")), F.struct((own - 1).alias("stretch"), F.lit(1).alias("copy"))),
         F.when(first_row, F.struct(F.lit(last).alias("stretch"), F.lit(2).alias("copy")))))
-    dealt = documents.select("*", F.explode(places).alias("_at"))
-    order = Window.partitionBy("_at.stretch").orderBy("_at.copy", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
+    dealt = prepare(documents.select("*", F.inline(places).alias("_stretch", "_copy")).repartition("_stretch"))
+    order = Window.partitionBy("_stretch").orderBy("_copy", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
     return (dealt.withColumn("_next", F.lead(F.struct(*columns)).over(order))
-            .where(F.col("_at.copy") == 0).drop("_at"))
+            .where(F.col("_copy") == 0).drop("_stretch", "_copy"))
 
 
 def compare_with_edited(documents: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def compare_with_edited(documents: DataFrame) -> DataFrame:
     likeness to the edited copy and to the next document.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = with_next(with_anchors(texts, "text", "_anchors"), ["text", "_anchors"], documents)
+    marked = with_next(texts, ["text", "_anchors"], documents, lambda rows: with_anchors(rows, "text", "_anchors"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring("_next.text", F.lit(1), half))
