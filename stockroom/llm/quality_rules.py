@@ -29,6 +29,8 @@ from stockroom.llm.text import SPACES, computed_once, words
 from stockroom.session import discard, materialize
 
 SYMBOLS = r"[#*$%&|<>]+"
+#: Up to this many trusted ids (64 MB) go to every executor, so that texts stay where they are.
+SENT_IDS = 1 << 23
 
 
 def _shift(way: str, value: Column, bits: Column) -> Column:
@@ -92,10 +94,12 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, keep: Sequence
     """Return the ``keep`` columns (default all) with the base counts, base_failed, ``score`` and ``kept``.
 
     ``trusted`` lists the doc_ids of trusted documents; all of them are counted. The raw counts cover all
-    documents. The ``keep`` columns are written twice, so leave out the text of a large corpus and join the
+    documents. Beyond ``SENT_IDS`` trusted ids texts are shuffled to meet them. The ``keep`` columns are written twice, so leave out the text of a large corpus and join the
     verdicts to it.
     """
     chosen = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
     keep = list(documents.columns if keep is None else keep)
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     keep = [c for c in keep if c not in (*made, "base_failed", "score", "kept")]
