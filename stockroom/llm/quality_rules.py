@@ -94,8 +94,8 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, keep: Sequence
     """Return the ``keep`` columns (default all) with the base counts, base_failed, ``score`` and ``kept``.
 
     ``trusted`` lists the doc_ids of trusted documents; all of them are counted. The raw counts cover all
-    documents. Beyond ``SENT_IDS`` trusted ids texts are shuffled to meet them. The ``keep`` columns are written twice, so leave out the text of a large corpus and join the
-    verdicts to it.
+    documents. Beyond ``SENT_IDS`` trusted ids texts are shuffled to meet them. The ``keep`` columns are written
+    twice, so leave out the text of a large corpus and join the verdicts to it.
     """
     chosen = trusted.select(F.col("doc_id").alias("_trusted_id")).where("_trusted_id is not null").distinct()
     if chosen.count() <= SENT_IDS:
