@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import activity, allocation, catalogue, documents, forecast, marts, purchasing, quality, reports
-from stockroom.plans import sketches, stock, tracing
+from stockroom.plans import pseudonyms, sketches, stock, tracing
 from stockroom.operators import publish
 from stockroom.plans.apply import alone, effects, log, ordered, simple
 from stockroom.plans.apply.common import ApplyResult
@@ -47,10 +47,20 @@ def _published(spark: SparkSession, folder: str, purpose: str,
     return spark.read.parquet(*publish.version_paths(spark, root, version)["verdicts"])
 
 
-def _appended(spark: SparkSession, mart: str, rows: DataFrame) -> DataFrame:
-    """Append one load of a history mart to its day-partitioned table; return the load's rows."""
-    marts.append_mart(rows, f"{publish_root(spark, 'marts')}/{mart}")
-    return rows
+#: Per mart, the stamp of this process's last load.
+_last_load: dict[str, _dt.datetime] = {}
+
+
+def _appended(spark: SparkSession, folder: str, mart: str,
+              make: Callable[[State, _dt.datetime], DataFrame]) -> DataFrame:
+    """Append one load of a history mart to its day-partitioned table; return the load's rows, read from there."""
+    stamp = marts.load_time()
+    if stamp <= _last_load.get(mart, _dt.datetime.min):  # a stamp tells loads apart
+        stamp = _last_load[mart] + _dt.timedelta(seconds=1)
+    _last_load[mart] = stamp
+    path, rows = f"{publish_root(spark, 'marts')}/{mart}", make(load_state(spark, folder), stamp)
+    marts.append_mart(rows, path)
+    return marts.history_scan(spark, path, stamp, stamp + _dt.timedelta(seconds=1)).select(rows.columns)
 
 
 # Defaults for the parameterised lookups: the store's built-in admin login and
@@ -288,15 +298,15 @@ def register_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dispatch_history_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return _appended(spark, "dispatch_history", marts.dispatch_history_mart(load_state(spark, folder), marts.load_time()))
+    return _appended(spark, folder, "dispatch_history", marts.dispatch_history_mart)
 
 
 def product_history_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return _appended(spark, "product_history", marts.product_history_mart(load_state(spark, folder), marts.load_time()))
+    return _appended(spark, folder, "product_history", marts.product_history_mart)
 
 
 def shipment_history_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return _appended(spark, "shipment_history", marts.shipment_history_mart(load_state(spark, folder), marts.load_time()))
+    return _appended(spark, folder, "shipment_history", marts.shipment_history_mart)
 
 
 def snapshot_state(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
@@ -304,6 +314,13 @@ def snapshot_state(spark: SparkSession, folder: str, version: str | None = None)
     return publish.snapshot_state(load_state(spark, folder), publish_root(spark, "snapshots"), version)
 
 
+def pseudonymise_state(spark: SparkSession, folder: str, secret: str = "change-me") -> DataFrame:
+    """Publish a copy of the state without personal data as one version; return its users."""
+    root, version = publish_root(spark, "pseudonymised"), f"pseudonymised-{uuid.uuid4().hex}"
+    publish.publish(pseudonyms.pseudonymise_state(load_state(spark, folder), secret), root, version, full=True)
+    return spark.read.parquet(*publish.version_paths(spark, root, version)["users"])
+
+
 def document_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
     return log.document_verdict_summary(load_state(spark, folder), read_doc_log(spark, folder))
 
