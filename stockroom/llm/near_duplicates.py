@@ -7,16 +7,22 @@ plain scheme would compute a band each. The steps:
 1. Documents with equal shingle sets form a class; only its smallest doc_id goes on.
 2. Classes that share a table key are candidates. In each table bucket every
    class is compared with the bucket's smallest one, first by the agreement of
-   all MinHash values, then on the full shingle sets.
-3. Links join classes into components. Buckets that still hold several
-   components are searched in blocks: members outside the bucket's main
-   component meet all others. The likeliest link of each is verified first;
-   after that all that are left are verified, so no candidate is passed over.
+   all MinHash values, then on the full shingle sets. Links join classes into
+   components.
+3. Buckets that still hold several components are searched for candidates that
+   agree well enough to be links. These tie classes into clusters, and no link
+   leaves a cluster.
+4. In each cluster, classes outside the main component meet all others on their
+   full shingle sets.
+
+Steps 3 and 4 work in blocks, and a block gives only as many pairs as it takes to
+connect what belongs together. So a group of n classes never makes n * n rows,
+also where all of its pairs lie near the limit.
 
 Two documents of similarity 0.85 miss each other in all tables with probability
 1e-4, and a pair right at the limit fails the comparison of MinHash values with
 probability 3e-6; more similar ones do either far more rarely. A bucket is never held in one task:
-blocks have at most ``BLOCK`` rows a side.
+blocks have about ``BLOCK`` rows a side, fewer if the texts are long.
 
 Null and odd input: documents without words are linked with nothing. Rows
 without doc_id take no part: their component is null and they are kept. Rows
@@ -25,11 +31,11 @@ that repeat a doc_id count as one document. An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components
@@ -39,10 +45,13 @@ from stockroom.session import discard, intermediate_tables, materialize, share_c
 
 SIDE, BAND, VALUES = 8, 2, 256
 BLOCK = 1024
+#: A text counts as one more row of a block for each so many shingles.
+LONG = 2048
 #: Pairs whose MinHash values agree less than asked for by this many standard deviations are not verified.
 DEVIATIONS = 5
 
-_BAND_BYTES = 4 * 2 * SIDE
+#: Tells which rows of a block's other side are like a row, given the side (0 or 1) and the row's place on it.
+Alike = Callable[[int, int], np.ndarray]
 
 _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
                          ("set_b", pa.int64()), ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64())),
@@ -52,8 +61,7 @@ _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("s
 def signatures(documents: DataFrame, shingle: int) -> DataFrame:
     """Per document: number of shingles, a 128-bit digest of their set, left and right bands, and a sketch.
 
-    The sketch (column values) has 4 bytes of every band, to tell which tables two documents share, and the
-    lowest byte of every MinHash value, to estimate their similarity.
+    The sketch (column values) has the lowest byte of every MinHash value, to estimate the similarity of two documents.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +73,6 @@ def signatures(documents: DataFrame, shingle: int) -> DataFrame:
                 values[full] = minhashes([sets[i] for i in full], VALUES)
             bands = values[:, :2 * SIDE * BAND].astype(np.uint64).reshape(-1, 2 * SIDE, BAND)
             keys = mixed((bands[:, :, 0] << np.uint64(32)) | bands[:, :, 1])
-            sketch = np.concatenate([(keys >> np.uint64(32)).astype("<u4").view(np.uint8), values.astype(np.uint8)], 1)
             keys = keys.view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -73,14 +80,14 @@ def signatures(documents: DataFrame, shingle: int) -> DataFrame:
                   for salt in (1, 2)),
                 pa.array(list(keys[:, :SIDE]), pa.list_(pa.int64())),
                 pa.array(list(keys[:, SIDE:]), pa.list_(pa.int64())),
-                pa.array([v.tobytes() for v in sketch], pa.binary())], schema=_SIGNATURES)
+                pa.array([v.tobytes() for v in values.astype(np.uint8)], pa.binary())], schema=_SIGNATURES)
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
         sign, "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>, values binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BAND_BYTES + VALUES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, VALUES)
 
 
 def _likely(pairs: DataFrame, values: DataFrame, least: float) -> DataFrame:
@@ -88,7 +95,7 @@ def _likely(pairs: DataFrame, values: DataFrame, least: float) -> DataFrame:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            share = (_matrix(batch.column(2)) == _matrix(batch.column(3)))[:, _BAND_BYTES:].mean(1)
+            share = (_matrix(batch.column(2)) == _matrix(batch.column(3))).mean(1)
             kept = pa.array(share >= least)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share)],
                                              ["a", "b", "agreement"]).filter(kept)
@@ -123,80 +130,110 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("agreement", -F.col("b"))).alias("b"))
 
 
-def _agreeing(asks: np.ndarray, asked: np.ndarray, table: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row pairs of two sketches that agree at least so much and share no table before this one, with the agreement.
+def _alike_sketches(left: np.ndarray, right: np.ndarray, least: float) -> Alike:
+    """Compare rows by the share of equal MinHash values."""
+    sides = left, right
+    return lambda side, row: (sides[1 - side] == sides[side][row]).mean(1) >= least
 
-    A pair meets in every table it shares; taking it only in the first keeps it single.
+
+def _alike_sets(left: Sequence[np.ndarray], right: Sequence[np.ndarray], percent: int) -> Alike:
+    """Compare rows by their whole shingle sets.
+
+    Sets of a cluster have most shingles in common, so only the differences from one of them are compared. With r
+    shingles of that one missing in x and s in y, x and y share its size - r - s + the differences they share.
     """
-    found = []
-    step = max(1, (1 << 23) // (VALUES * len(asked)))
-    asks_bands, asked_bands = (np.ascontiguousarray(m[:, :_BAND_BYTES]).view(np.uint32) for m in (asks, asked))
-    for start in range(0, len(asks), step):
-        share = (asks[start:start + step, None, _BAND_BYTES:] == asked[None, :, _BAND_BYTES:]).mean(2)
-        x, y = np.nonzero(share >= least)
-        bands = (asks_bands[x + start] == asked_bands[y]).reshape(-1, 2, SIDE).argmax(2)
-        first = bands[:, 0] * SIDE + bands[:, 1] == table
-        found.append((x[first] + start, y[first], share[x, y][first]))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
-
-
-def _across_components(members: DataFrame, components: DataFrame, values: DataFrame, least: float,
-                       best: bool) -> DataFrame:
-    """Likely pairs (a, b) of different components within the table buckets, found block by block.
-
-    With ``best``, a block gives only the likeliest partner of each ``a``.
+    center, sets = right[0], [*left, *right]
+    changes = [np.setxor1d(s, center, assume_unique=True) for s in sets]
+    found, codes = np.unique(np.concatenate(changes), return_inverse=True)
+    edges = np.cumsum([0, *map(len, changes)])
+    sizes = np.array([len(s) for s in sets])
+    missing = (np.diff(edges) + len(center) - sizes) // 2
+    marked = np.zeros(len(found), bool)
+    sides = slice(0, len(left)), slice(len(left), len(sets))
+
+    def alike(side: int, row: int) -> np.ndarray:
+        row, others = row + sides[side].start, sides[1 - side]
+        own, first = codes[edges[row]:edges[row + 1]], edges[others.start]
+        marked[own] = True
+        sums = np.append(0, np.cumsum(marked[codes[first:edges[others.stop]]]))
+        marked[own] = False
+        bounds = sums[edges[others.start:others.stop + 1] - first]
+        both = len(center) - missing[row] - missing[others] + np.diff(bounds)
+        return 100 * both >= percent * (sizes[row] + sizes[others] - both)
+
+    return alike
+
+
+def _spanning_pairs(rows: int, others: int, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of like rows, one of each side, that connect all rows which any such pairs connect."""
+    unseen = np.ones(rows, bool), np.ones(others, bool)
+    pairs = [], []
+    for root in range(rows):
+        queue = [(0, root)] if unseen[0][root] else []
+        unseen[0][root] = False
+        while queue:
+            side, row = queue.pop()
+            left = unseen[1 - side]
+            if left.any():
+                reached = np.flatnonzero(alike(side, row) & left)
+                left[reached] = False
+                pairs[side].append(np.full(len(reached), row))
+                pairs[1 - side].append(reached)
+                queue += [(1 - side, other) for other in reached]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in pairs)
+
+
+def _across_components(rows: DataFrame, data: DataFrame, weight: Column, unpack: Callable[[pa.ChunkedArray], np.ndarray],
+                       compare: Callable[[np.ndarray, np.ndarray], Alike]) -> DataFrame:
+    """Pairs (a, b) that connect like rows of one key and different components.
+
+    ``rows`` has key, id and component; ``data`` has the id and the data to compare. Rows outside their key's main
+    component are dealt to row blocks, all to column blocks; each row block meets each column block.
     """
-    placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    counts = rows.groupBy("key", "component").agg(F.sum(weight).alias("n"))
     undecided = (counts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                            F.sum("n").alias("size"), F.max("n").alias("most"))
                  .where("most < size"))
-    rows = placed.join(undecided, "key").withColumn("outside", F.col("component") != F.col("main"))
-    # Rows outside the main component are dealt to row blocks, all to column blocks; each row block meets each
-    # column block.
+    placed = rows.join(undecided, "key")
     high = F.ceil((F.col("size") - F.col("most")) / BLOCK).cast("int")
     wide = F.ceil(F.col("size") / BLOCK).cast("int")
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
-    columns = ["table", "id", "component", "outside"]
-    asking = rows.where("outside").select("key", own(high).alias("i"), F.explode(every(wide)).alias("j"), *columns,
-                                          F.lit(True).alias("asks"))
-    asked = rows.select("key", F.explode(every(high)).alias("i"), own(wide).alias("j"), *columns,
-                        F.lit(False).alias("asks"))
-    blocks = asking.union(asked).join(values, "id").withColumn("block", F.xxhash64("key", "i", "j"))
+    asking = placed.where("component <> main").select("key", own(high).alias("i"), F.explode(every(wide)).alias("j"), "id",
+                                                      "component", F.lit(True).alias("asks"))
+    asked = placed.select("key", F.explode(every(high)).alias("i"), own(wide).alias("j"), "id", "component",
+                          F.lit(False).alias("asks"))
+    blocks = asking.union(asked).join(data.toDF("id", "data"), "id").withColumn("block", F.xxhash64("key", "i", "j"))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for table, last in _with_last(batches):
             table = table if held is None else pa.concat_tables([held, table])
-            block = table.column("block").to_numpy()
+            block, ids, components, asks = (table.column(c).to_numpy() for c in ("block", "id", "component", "asks"))
             edges = np.append(0, np.flatnonzero(np.diff(block)) + 1)
             done = len(edges) if last else len(edges) - 1
-            ids, comps, outside, asks, number = (table.column(c).to_numpy() for c in (
-                "id", "component", "outside", "asks", "table"))
-            sketch = _matrix(table.column("values"))
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for start, end in zip(edges[:done], np.append(edges[1:], len(block))[:done], strict=True):
-                mark = asks[start:end]
-                a, b = start + np.flatnonzero(mark), start + np.flatnonzero(~mark)
-                if not len(a) or not len(b):
-                    continue
-                x, y, share = _agreeing(sketch[a], sketch[b], number[start], least)
-                a, b = a[x], b[y]
-                # Two rows outside the main component ask each other; one of the two pairs is enough.
-                good = (comps[a] != comps[b]) & (best | ~outside[b] | (ids[a] < ids[b]))
-                a, b, share = a[good], b[good], share[good]
-                if best and len(a):
-                    order = np.lexsort((-share, a))
-                    first = order[np.append(True, np.diff(a[order]) != 0)]
-                    a, b, share = a[first], b[first], share[first]
-                found.append((ids[a], ids[b], share))
             held = table.slice(edges[done]) if done < len(edges) else None
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
-                                             ["a", "b", "agreement"])
+            ends = np.append(edges[1:], len(block))[:done]
+            data = unpack(table.column("data").slice(0, ends[-1])) if done else None
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for start, end in zip(edges[:done], ends, strict=True):
+                sides = [start + np.flatnonzero(asks[start:end] == mark) for mark in (True, False)]
+                if len(sides[0]) and len(sides[1]):
+                    alike = compare(*(data[side] for side in sides))
+                    of = [components[side] for side in sides]
+                    x, y = _spanning_pairs(*map(len, sides), lambda side, row: alike(side, row) & (of[1 - side] != of[side][row]))
+                    found.append((ids[sides[0][x]], ids[sides[1][y]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
 
     return (blocks.repartition("block").sortWithinPartitions("block")
-            .select("block", *columns, "asks", "values").mapInArrow(search, "a long, b long, agreement double"))
+            .select("block", "id", "component", "asks", "data").mapInArrow(search, "a long, b long"))
+
+
+def _unpacked_sets(column: pa.ChunkedArray) -> np.ndarray:
+    sets = np.empty(len(column), object)
+    for i, value in enumerate(column):
+        sets[i] = np.frombuffer(value.as_buffer(), np.uint64)
+    return sets
 
 
 def _with_last(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
@@ -223,14 +260,13 @@ def _groups(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     signed = materialize(signatures(documents, shingle), "signatures")
     classes = materialize(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"),
-             F.first("values").alias("values")), "classes")
+        .agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "left", "right", "values")]), "classes")
     values = classes.select("id", "values")
     share = percent / 100
     least = share - DEVIATIONS * (share * (1 - share) / VALUES) ** 0.5
     keyed = (classes.select("id", "right", F.posexplode("left").alias("i", "l"))
              .select("id", "i", "l", F.posexplode("right").alias("j", "r"))
-             .select("id", F.xxhash64("i", "l", "j", "r").alias("key"), (F.col("i") * SIDE + F.col("j")).alias("table")))
+             .select("id", F.xxhash64("i", "l", "j", "r").alias("key")))
     shared = keyed.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = materialize(keyed.join(shared, "key"), "members")
     stars = materialize(_likely(members.where("id <> center").select(F.col("id").alias("a"), F.col("center").alias("b"))
@@ -247,18 +283,18 @@ def _groups(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     sets = materialize(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
                        .join(wanted, "doc_id", "left_semi").mapInArrow(shingled, "id long, shingles binary"), "sets")
     links = materialize(_verified(_likeliest(stars), sets, percent), "verified")
-    best, components = True, connected_components(links)
-    while True:
-        rest = materialize(_across_components(members, components, values, least, best), "rest")
-        more = materialize(_verified(_likeliest(rest) if best else rest, sets, percent), "verified")
-        found = more.count()
-        if found:
-            links = materialize(links.union(more), "verified")
-            components = connected_components(links)
-        discard(rest, more)
-        if not best:
-            break
-        best = found > 0  # once no likeliest pair is a link, all that are left are verified
+    components = connected_components(links)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    likely = _across_components(placed(members.select("key", "id")), values, F.lit(1), _matrix,
+                                lambda left, right: _alike_sketches(left, right, least))
+    clusters = connected_components(materialize(likely, "likely")).withColumnRenamed("component", "key")
+    sized = clusters.join(classes.select("id", "n_shingles"), "id")
+    more = _across_components(placed(sized), sets, F.lit(1) + F.floor(F.col("n_shingles") / LONG), _unpacked_sets,
+                              lambda left, right: _alike_sets(left, right, percent))
+    components = connected_components(links.union(materialize(more, "verified")))
     discard(members, stars, sets, links)
 
     found = (classes.join(components, "id", "left")
