@@ -143,9 +143,9 @@ def reshard(documents: DataFrame, old_shard: str, row_key: str, shards: int, tol
 def numbered_files(table: DataFrame) -> DataFrame:
     """Add ``old_shard``, the place of a row's Parquet file among the table's files, and ``row_key``, unique per row."""
     located = table.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
-    files = sorted(table.inputFiles())
-    by_name = table.sparkSession.createDataFrame(
-        [(path.rsplit("/", 1)[-1], i) for i, path in enumerate(files)], "_name string, old_shard int")
-    return (located.withColumn("_name", F.substring_index("_path", "/", -1)).join(F.broadcast(by_name), "_name")
+    # One path a file; files of different partitions may share their base name.
+    files = sorted(r["_path"] for r in located.select("_path").distinct().collect())
+    numbers = table.sparkSession.createDataFrame([(path, i) for i, path in enumerate(files)], "_path string, old_shard int")
+    return (located.drop("old_shard", "row_key").join(F.broadcast(numbers), "_path")
             .withColumn("row_key", F.shiftleft(F.col("old_shard").cast("bigint"), 40) + F.col("_index"))
-            .drop("_name", "_path", "_index"))
+            .drop("_path", "_index"))

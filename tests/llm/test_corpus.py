@@ -95,6 +95,39 @@ def test_near_duplicates(documents):
     assert [groups[i] for i in (0, 1, 2, 3, 4, 5, 6, 7, 8)] == [0, 1, 2, 3, 4, 4, 4, 4, 8]
 
 
+def test_large_group_near_the_limit(spark, monkeypatch):
+    """Copies of one text with some words replaced: part of the pairs are links, part just are not."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)  # several blocks a side
+    draw, base = random.Random(5), sentence(1, 300).split()
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for at in draw.sample(range(300), draw.choice([5, 6])):
+            words[at] = f"w{i}x{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+
+    def root(i):
+        while component[i] != i:
+            i = component[i]
+        return i
+
+    links = 0
+    for i, x in enumerate(sets):
+        for j in range(i):
+            both = len(x & sets[j])
+            if 100 * both >= 85 * (len(x) + len(sets[j]) - both):
+                links += 1
+                low, high = sorted((root(i), root(j)))
+                component[high] = low
+    expected = [root(i) for i in range(len(texts))]
+    assert links and len(set(expected)) > 20
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows, 3, 85).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_pair_at_the_limit_with_few_equal_minhashes(spark):
     text = sentence(252, 42)  # 40 of 50 shingles are shared, but only 182 of 256 MinHash values
     rows = spark.createDataFrame([(1, text), (2, f"{text} {sentence(253, 10)}")], "doc_id long, text string")
@@ -125,6 +158,19 @@ def test_flow_moves_the_fewest_bytes():
     assert [sum(b - a for _, a, b, j in cuts if j == k) for k in range(4)] == new
 
 
+def test_resharding_keeps_every_row_of_a_partitioned_table(spark, tmp_path):
+    rows = [(i % 37, None if i % 9 == 0 else sentence(i, i % 50), "abc"[i % 3], i) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, old_shard long").repartition(1)
+    table.write.partitionBy("lang").parquet(str(tmp_path / "documents"))
+    numbered = resharding.numbered_files(spark.read.parquet(str(tmp_path / "documents")))
+    got = resharding.reshard(numbered, "old_shard", "row_key", 4).collect()
+    assert sorted((r.doc_id, str(r.text)) for r in got) == sorted((r[0], str(r[1])) for r in rows)
+    shards = [[r for r in got if r.shard == k] for k in range(4)]
+    assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in shards)
+    sizes = [sum(r.size for r in own) for own in shards]
+    assert sum(sizes) == sum(len(r[1] or "") + 1 for r in rows) and max(sizes) - min(sizes) < 1000
+
+
 def test_shared_lines_stay_in_one_document(documents, texts):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents).collect()}
     assert [got[i].n_dropped for i in range(9, 14)] == [2, 2, 2, 2, 0]
