@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.plans import activity, allocation, catalogue, documents, forecast, marts, purchasing, quality, reports
+from stockroom.plans import activity, allocation, catalogue, documents, forecast, marts, picking, purchasing, quality, reports
 from stockroom.plans import pseudonyms, sketches, stock, tracing
 from stockroom.operators import publish
 from stockroom.plans.apply import alone, effects, log, ordered, simple
@@ -425,3 +425,10 @@ def reorder_plan(spark: SparkSession, folder: str, as_of: _dt.datetime = _dt.dat
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     return purchasing.frequent_product_sets(load_state(spark, folder).product_dispatch)
+
+
+def picking_waves(spark: SparkSession, folder: str, wave_size: int = 20) -> DataFrame:
+    """Waves of open dispatches that share products."""
+    with intermediate_tables() as kept:
+        kept.append(materialize(picking.picking_waves(load_state(spark, folder), wave_size), "picking-waves"))
+    return kept[0]
