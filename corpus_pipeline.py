@@ -7,6 +7,9 @@ stages but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,21 @@ from stockroom.llm.resharding import numbered_files
 from stockroom.session import intermediate_tables, materialize
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Columns that the stages read or change.
+USED = ("doc_id", "text", "source")
+
+
+def returns_documents(stage: Stage) -> Stage:
+    """Rename all columns that the stage doesn't use while it runs, so none clashes with a column of its own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        renamed = docs.toDF(*[c if c in USED else f"_column_{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, renamed, folder).toDF(*docs.columns)
+    return run_stage
+
+
+@returns_documents
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that fail the quality rules."""
     # Rows that repeat a doc_id with another text are judged apart.
@@ -26,11 +44,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return marked.join(rejected, same, "left_anti").select(*docs.columns)
 
 
+@returns_documents
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that at least three documents share from all but one of them."""
     return line_dedup.drop_repeated_lines(docs).select(*docs.columns)
 
 
+@returns_documents
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates (5-word shingles, similarity 0.8 or more): the smallest doc_id's.
 
@@ -49,6 +69,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return rows.join(chosen, "row_key", "left_semi").select(*docs.columns)
 
 
+@returns_documents
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and order documents so that each source reaches its target share; one row per use."""
     return mixing.training_order(docs)
