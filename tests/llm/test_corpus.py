@@ -143,6 +143,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [rows[2], rows[4], *rows[6:]])
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:-1]])
+def test_stages_keep_columns_named_like_their_own(spark, documents, stage):
+    names = ["uses", "n_lines", "row_key", "old_shard", "size", "component_id", "target", "position"]
+    wide = materialize(documents.select("*", *[F.concat(F.lit(name), F.coalesce("doc_id", F.lit(-1))).alias(name) for name in names]))
+    rows = stage(spark, wide, "").collect()
+    assert rows and rows[0].__fields__ == wide.columns
+    assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
 def test_severity_rises_with_marked_words():
     # Made-up insults for the test.
     texts = [f"{sentence(k, 20)} {'zork blarg ' * (k % 4)}" for k in range(200)]
