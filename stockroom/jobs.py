@@ -239,10 +239,8 @@ def parse_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the documents that no apply job can read to a table of their own and return them."""
-    path = f"{publish_root(spark, 'quarantine')}/{uuid.uuid4().hex}"
-    document_log.quarantine_documents(read_doc_log(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    """Split the log into two tables, ``readable`` for the apply jobs and ``quarantined``; return the latter."""
+    return document_log.write_quarantine(read_doc_log(spark, folder), f"{publish_root(spark, 'quarantine')}/{uuid.uuid4().hex}")
 
 
 def late_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def not_null_violations(state: State) -> DataFrame:
 
 
 #: Letters whose simple case folding differs from their lower case, and what they fold to.
-_FOLDED = ("ςſµϐϑϕϖϰϱϵẛ", "σsμβθφπκρεṡ")
+_FOLDED = ("ςſµϐϑϕϖϰϱϵẛ\u0345\u1fbe\u1c80\u1c81\u1c82\u1c83\u1c84\u1c85\u1c86\u1c87\u1c88", "σsμβθφπκρεṡιιвдосттъѣ\ua64b")
 
 
 def login_key(login):

@@ -205,15 +205,10 @@ def quarantine_documents(doc_log: DataFrame) -> DataFrame:
     return out
 
 
-def split_quarantine(doc_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readable documents, quarantined documents with their problem), both one row per seq."""
-    docs = dedupe_documents(doc_log)
-    bad = quarantine_documents(doc_log)
-    return docs.join(bad.select("seq"), "seq", "left_anti"), bad
-
-
-def write_quarantine(doc_log: DataFrame, quarantine_path: str) -> DataFrame:
-    """Append quarantined documents to their own table and return the readable rest."""
-    readable, bad = split_quarantine(doc_log)
-    bad.write.mode("append").parquet(quarantine_path)
-    return readable
+def write_quarantine(doc_log: DataFrame, path: str) -> DataFrame:
+    """Write quarantined documents to ``path``/quarantined, all others to ``path``/readable; return the quarantined ones."""
+    spark = doc_log.sparkSession
+    quarantine_documents(doc_log).write.parquet(f"{path}/quarantined")
+    quarantined = spark.read.parquet(f"{path}/quarantined")
+    dedupe_documents(doc_log).join(quarantined, "seq", "left_anti").write.parquet(f"{path}/readable")
+    return quarantined

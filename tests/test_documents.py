@@ -46,3 +46,13 @@ def test_parse_edge_cases(spark):
     assert lines[(3, 0)].amount is None
     problems = {r.seq: r.problem for r in document_log.quarantine_documents(log).collect()}
     assert problems == {2: "bad_type", 3: "bad_type", 4: "bad_json", 6: "unknown_kind"}
+
+
+def test_only_readable_documents_are_passed_on(spark, tmp_path):
+    # Payloads made up for the test.
+    log = _log(spark, [(1, "delete", '{"id": 1}'), (1, "delete", '{"id": 1}'), (2, "delete", '{"id"'), (3, "teleport", "{}"),
+                       (4, "delete", '{"id": "x"}'), (5, "role", "{}")])
+    quarantined = document_log.write_quarantine(log, str(tmp_path))
+    assert sorted(r.seq for r in quarantined.collect()) == [2, 3, 4]
+    readable = spark.read.parquet(str(tmp_path / "readable"))
+    assert sorted(r.seq for r in readable.collect()) == [1, 5] and readable.columns == log.columns

@@ -21,3 +21,11 @@ def test_login_key_ignores_case_and_outer_space(spark):
     df = spark.createDataFrame([(" Ann ",), ("ANN",), ("ann",)], "login string")
     keys = {r[0] for r in df.select(quality.login_key(df.login)).collect()}
     assert keys == {"ann"}
+
+
+def test_login_key_folds_every_letter(spark):
+    letters = [chr(i) for i in range(33, 0x1F000) if not 0xD800 <= i < 0xE000 and chr(i).casefold() != chr(i)]
+    pairs = [(c, c.casefold()) for c in letters if len(c.casefold()) == 1]
+    df = spark.createDataFrame(pairs, "login string, folded string")
+    differing = df.where(quality.login_key(df.login) != quality.login_key(df.folded))
+    assert len(pairs) > 1000 and differing.collect() == []
