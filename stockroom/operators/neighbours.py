@@ -48,11 +48,12 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
     within = Window.partitionBy(_PART, _KEY).orderBy(_ROW)
     up_to_row, above = (within.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
-    below = within.rowsBetween(1, Window.unboundedFollowing)
+    # Looking ahead is looking back from the end: Spark reads a frame that ends at the last row anew for each row.
+    below = Window.partitionBy(_PART, _KEY).orderBy(F.desc(_ROW)).rowsBetween(Window.unboundedPreceding, -1)
     local = placed.select(
         "*", *[F.last(f"_v_{out}", True).over(up_to_row if out in (through or {}) else above).alias(f"_l_{out}")
                for out in back],
-        *[F.first(f"_v_{out}", True).over(below).alias(f"_l_{out}") for out in ahead])
+        *[F.last(f"_v_{out}", True).over(below).alias(f"_l_{out}") for out in ahead])
 
     edges = placed.groupBy(_PART).agg(F.min(_KEY).alias("lo"), F.max(_KEY).alias("hi"))
     edge_keys = edges.select(F.explode(F.array("lo", "hi")).alias(_KEY)).distinct()

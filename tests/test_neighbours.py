@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -41,6 +42,14 @@ def test_neighbours_across_partitions(spark, partitions):
     assert neighbours(spark.createDataFrame([], "k int, at int"), ["k"], ["at"], before={"b": F.col("at")}).collect() == []
 
 
+def test_looking_ahead_takes_time_in_proportion_to_the_rows(spark):
+    began, n = time.monotonic(), 300_000
+    rows = spark.range(n).select(F.lit(1).alias("k"), F.col("id").alias("at"))
+    got = neighbours(rows, ["k"], ["at"], partitions=1, after={"a": F.when(F.col("at") == n - 1, F.col("at"))})
+    assert got.where(F.col("a") == n - 1).count() == n - 1
+    assert time.monotonic() - began < 60
+
+
 def test_recalled_units_equal_a_queue(spark, odd):
     """A shipment gives no more than it brought, and all that dispatches took beyond the opening stock is traced."""
     state = jobs.load_state(spark, odd)
