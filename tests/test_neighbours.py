@@ -72,3 +72,13 @@ def test_frequent_sets_equal_a_plain_count(spark):
         assert {tuple(r.products): r.dispatches for r in got} == {s: n for s, n in counts.items() if n >= least}
         assert all(r.share == r.dispatches / 400 for r in got)
     assert purchasing.frequent_product_sets(lines.limit(0)).collect() == []
+
+
+def test_stockout_of_a_product_with_many_snapshots(spark):
+    began, n = time.monotonic(), 1_000_000
+    # Out of stock from the first snapshot to the last but one.
+    rows = spark.range(n).select(F.col("id").alias("snapshot_id"), F.timestamp_seconds("id").alias("recorded_at"),
+                                 F.lit(1).cast("bigint").alias("product_id"), (F.col("id") == n - 1).cast("int").alias("amount"))
+    got = catalogue.stockout_periods(rows).select(F.unix_seconds("from_time"), F.unix_seconds("to_time")).collect()
+    assert [tuple(r) for r in got] == [(0, n - 1)]
+    assert time.monotonic() - began < 90
