@@ -17,12 +17,12 @@ _LINE_KINDS = ("shipment", "open", "close")
 
 def late_documents(doc_log: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
     """Documents received more than ``allowance_seconds`` after the date they carry."""
-    docs = dedupe_documents(doc_log)
-    parts = [parse_kind(docs, k).where("valid_json").select("seq", "kind", "received_at", "date")
+    # Repeated deliveries go last, when only a few short columns of the late documents are left to compare.
+    parts = [parse_kind(doc_log, k).where("valid_json").select("seq", "kind", "received_at", "date")
              for k in _DATED_KINDS]
     dated = reduce(DataFrame.unionByName, parts).withColumn("doc_time", parse_time_text("date"))
     delay_us = F.unix_micros("received_at") - F.unix_micros("doc_time")
-    late = dated.where(F.col("doc_time").isNotNull() & (delay_us > allowance_seconds * 1_000_000))
+    late = dedupe_documents(dated.where(F.col("doc_time").isNotNull() & (delay_us > allowance_seconds * 1_000_000)).drop("date"))
     return late.select("seq", "kind", "doc_time", "received_at",
                        F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
 

@@ -95,12 +95,12 @@ def parse_kind(docs: DataFrame, kind: str, keep: tuple[str, ...] = ()) -> DataFr
     # JSON allows repeated keys; the last one counts.
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Alone in brackets the payload must be the only element: text after the object makes it no JSON document.
-    only = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    v = F.when(F.size(F.try_variant_get(only, "$", "array<variant>")) == 1, F.try_variant_get(only, "$[0]", "variant"))
-    valid = v.isNotNull() & F.col("payload").rlike(_OBJECT_TEXT_RE)
+    # Each step has a select of its own, so that a payload is parsed once and not for every use of the result.
     base = docs.where(F.col("kind") == kind).select(
-        "seq", "kind", "received_at", *keep, valid.alias("valid_json"),
-        F.when(valid, v).alias("_v"))
+        "seq", "kind", "received_at", *keep, F.col("payload").rlike(_OBJECT_TEXT_RE).alias("_object"),
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))), "$", "array<variant>").alias("_all"))
+    base = base.withColumn("_v", F.when(F.col("_object") & (F.size("_all") == 1), F.col("_all")[0])).withColumn(
+        "valid_json", F.col("_v").isNotNull())
     vcol = F.col("_v")
     cols: list[Column] = [F.col("seq"), F.col("kind"), F.col("received_at"), *[F.col(k) for k in keep],
                           F.col("valid_json")]

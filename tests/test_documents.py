@@ -56,3 +56,10 @@ def test_only_readable_documents_are_passed_on(spark, tmp_path):
     assert sorted(r.seq for r in quarantined.collect()) == [2, 3, 4]
     readable = spark.read.parquet(str(tmp_path / "readable"))
     assert sorted(r.seq for r in readable.collect()) == [1, 5] and readable.columns == log.columns
+
+
+@pytest.mark.parametrize("report", [documents.late_documents])
+def test_payloads_of_the_whole_log_are_not_sorted(spark, odd, report):
+    """Repeated deliveries are dropped among the documents found, not in the log with all its payloads."""
+    plan = report(jobs.read_doc_log(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1 and plan.index("Aggregate [") < plan.index("Union")
