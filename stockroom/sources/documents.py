@@ -188,8 +188,8 @@ def quarantine_documents(doc_log: DataFrame) -> DataFrame:
     not a JSON object), else 'bad_type' (a declared integer field holds a
     non-integer). Other documents give no row.
     """
-    docs = dedupe_documents(doc_log)
-    known = list(KINDS)
+    # Repeated deliveries go last: few documents have a problem, so few payloads are sorted.
+    docs, known = doc_log, list(KINDS)
     unknown = docs.where(~F.col("kind").isin(*known) | F.col("kind").isNull()).select(
         "seq", "kind", F.lit("unknown_kind").alias("problem"), "payload")
     parts = [unknown]
@@ -202,7 +202,7 @@ def quarantine_documents(doc_log: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return dedupe_documents(out)
 
 
 def write_quarantine(doc_log: DataFrame, path: str) -> DataFrame:
@@ -210,5 +210,9 @@ def write_quarantine(doc_log: DataFrame, path: str) -> DataFrame:
     spark = doc_log.sparkSession
     quarantine_documents(doc_log).write.parquet(f"{path}/quarantined")
     quarantined = spark.read.parquet(f"{path}/quarantined")
-    dedupe_documents(doc_log).join(quarantined, "seq", "left_anti").write.parquet(f"{path}/readable")
+    # Only documents that were delivered repeatedly are compared; the payloads of all others stay where they are.
+    repeated = doc_log.groupBy(F.col("seq").alias("repeated")).count().where("count > 1").select("repeated")
+    again = F.col("seq").eqNullSafe(F.col("repeated"))
+    once = doc_log.join(repeated, again, "left_anti").union(dedupe_documents(doc_log.join(repeated, again, "left_semi")))
+    once.join(quarantined, "seq", "left_anti").write.parquet(f"{path}/readable")
     return quarantined

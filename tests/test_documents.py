@@ -58,7 +58,7 @@ def test_only_readable_documents_are_passed_on(spark, tmp_path):
     assert sorted(r.seq for r in readable.collect()) == [1, 5] and readable.columns == log.columns
 
 
-@pytest.mark.parametrize("report", [documents.late_documents])
+@pytest.mark.parametrize("report", [documents.late_documents, document_log.quarantine_documents])
 def test_payloads_of_the_whole_log_are_not_sorted(spark, odd, report):
     """Repeated deliveries are dropped among the documents found, not in the log with all its payloads."""
     plan = report(jobs.read_doc_log(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
