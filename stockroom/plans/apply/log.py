@@ -88,7 +88,8 @@ def apply_document_log(state: State, doc_log: DataFrame, root: str, segment_widt
     Returns the verdicts of all versions there.
     """
     spark = doc_log.sparkSession
-    docs = dedupe_documents(doc_log).where(F.col("kind").isin(*DOCUMENT_KINDS))
+    # Repeated deliveries are dropped per kind, as its documents are parsed.
+    docs = doc_log.where(F.col("kind").isin(*DOCUMENT_KINDS))
     seg = F.floor(F.col("seq") / F.lit(segment_width)).cast("bigint") if segment_width else F.lit(0).cast("bigint")
     docs = docs.withColumn("segment", seg)
     done = completed_versions(spark, root)
