@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stockroom.operators.publish import read_catalog, read_version, snapshot_state
-from stockroom.plans.apply import log
+from stockroom.plans.apply import alone, log
 from stockroom.sources.tables import load_state, read_doc_log
 from tests.replay import documents
 
@@ -28,6 +28,14 @@ def test_verdict_summary_covers_every_document(spark, odd):
     assert per_kind == expected
 
 
+def test_verdicts_alone_do_not_work_out_the_state(spark, small, monkeypatch):
+    worked_out = []
+    monkeypatch.setattr(alone, "state_after", lambda *args: worked_out.append(args))
+    result = alone.edit_products(load_state(spark, small), read_doc_log(spark, small))
+    assert result.verdicts.count() > 0 and not worked_out
+    assert result.state is None and len(worked_out) == 1
+
+
 def _fingerprint(state):
     products = sorted((r.barcode, r.amount, r.name) for r in state.products.collect())
     dispatch = sorted((r.id, r.status_id, r.employee_id) for r in state.dispatch.collect())
