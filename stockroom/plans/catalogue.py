@@ -7,7 +7,7 @@ a tenth of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.sqltext import duck_time
@@ -16,9 +16,12 @@ from stockroom.operators.prefix import running_sums
 from stockroom.plans.activity import first_close_times
 from stockroom.plans.stock import _MOVEMENTS_SQL, stock_movements
 from stockroom.schema import STATUS_CLOSED
+from stockroom.session import discard, materialize
 from stockroom.sources.tables import State
 
 _ENTRY = ("name", "description", "price", "barcode")
+#: Snapshots of a product that one task looks through, roughly.
+SLICE = 100_000
 
 
 def product_versions(snapshots: DataFrame) -> DataFrame:
@@ -61,11 +64,36 @@ def _stock_moments(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("product_id", "recorded_at").agg(F.max_by("amount", "snapshot_id").cast("bigint").alias("stock"))
 
 
+def _stock_turns(snapshots: DataFrame) -> DataFrame:
+    """A product's moments at which it ran out of stock or got some again, and a few more: the first of each slice.
+
+    Products are dealt out whole, those with very many snapshots in slices of time, so no task gets all rows of one.
+    """
+    at = F.col("recorded_at").cast("double")
+    large = (snapshots.groupBy("product_id").agg(F.count("*").alias("n"), F.min(at).alias("start"), F.max(at).alias("end"))
+             .where(F.col("n") > SLICE).withColumn("width", F.greatest((F.col("end") - F.col("start")) * SLICE / F.col("n"), F.lit(1.0))))
+    # At most one product for each SLICE rows is that large.
+    rows = (snapshots.select("product_id", "recorded_at", "snapshot_id", "amount")
+            .join(F.broadcast(large.where("product_id is not null").select("product_id", "start", "width")), "product_id", "left")
+            .withColumn("slice", F.coalesce(F.floor((at - F.col("start")) / F.col("width")), F.lit(0))))
+    in_order = Window.partitionBy("product_id", "slice").orderBy("recorded_at", "snapshot_id")
+    last = ~F.lead("recorded_at").over(in_order).eqNullSafe(F.col("recorded_at")) | F.lead(F.lit(True)).over(in_order).isNull()
+    stock = F.when(F.col("snapshot_id").isNotNull(), F.col("amount"))
+    moments = (rows.withColumn("last", last).where("last").select("product_id", "slice", "recorded_at", (stock > 0).alias("in_stock"))
+               .where("in_stock is not null"))
+    before = F.lag("in_stock").over(Window.partitionBy("product_id", "slice").orderBy("recorded_at"))
+    return (moments.withColumn("before", before).where("before is null or before <> in_stock")
+            .select("product_id", "recorded_at", "in_stock"))
+
+
 def stockout_periods(snapshots: DataFrame) -> DataFrame:
     """The unbroken periods in which a product's recorded stock was zero or less; an open one has no end."""
-    in_stock = F.col("stock") > 0
-    seen = neighbours(_stock_moments(snapshots), ["product_id"], ["recorded_at"], before={"earlier": in_stock},
+    in_stock = F.col("in_stock")
+    # Written first, as ordering the turns by range takes a look at them before.
+    turns = materialize(_stock_turns(snapshots), "stock-turns")
+    seen = neighbours(turns, ["product_id"], ["recorded_at"], before={"earlier": in_stock},
                       after={"to_time": F.when(in_stock, F.col("recorded_at"))})
+    discard(turns)
     return seen.where(~in_stock & F.coalesce("earlier", F.lit(True))).select(
         "product_id", F.col("recorded_at").alias("from_time"), "to_time")
 

@@ -82,3 +82,26 @@ def test_stockout_of_a_product_with_many_snapshots(spark):
     got = catalogue.stockout_periods(rows).select(F.unix_seconds("from_time"), F.unix_seconds("to_time")).collect()
     assert [tuple(r) for r in got] == [(0, n - 1)]
     assert time.monotonic() - began < 90
+
+
+def test_stockouts_are_found_in_slices_of_time(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "SLICE", 50)
+    draw = random.Random(8)
+    # Made-up snapshots: product 1 has most of them; some share an instant, some rows come twice, some lack an amount.
+    rows = [(i, draw.randint(0, 900), 1 if i % 3 else draw.randint(2, 9), draw.choice([0, 0, 0, -1, 4, None])) for i in range(1500)]
+    moments = {}
+    for i, at, product, amount in rows:
+        moments[product, at] = amount
+    expected, since = [], {}
+    for (product, at), amount in sorted(moments.items(), key=lambda m: m[0]):
+        if amount is not None and amount <= 0:
+            since.setdefault(product, at)
+        elif amount is not None and product in since:
+            expected.append((product, since.pop(product), at))
+    expected += [(product, at, None) for product, at in since.items()]
+    snapshots = spark.createDataFrame(rows + rows[::7], "snapshot_id long, at long, product_id long, amount int").select(
+        "snapshot_id", F.timestamp_seconds("at").alias("recorded_at"), "product_id", "amount")
+    got = catalogue.stockout_periods(snapshots).select("product_id", F.unix_seconds("from_time"), F.unix_seconds("to_time"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
+    # Only turns are put in order over all slices, not every moment.
+    assert catalogue._stock_turns(snapshots).count() < len(moments) * 0.8
