@@ -19,8 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +32,30 @@ from stockroom.sources.tables import State, load_state_from_paths, table_path
 
 CATALOG_SCHEMA = ("version string, table_name string, rows bigint, folder string, paths array<string>, "
                   "published_at timestamp")
+#: Tables written at the same time: most are small and leave cores idle.
+WRITERS = 4
+
+T, R = TypeVar("T"), TypeVar("R")
+
+
+def _at_once(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run a Spark job per item, some at a time, with the settings of the calling thread."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]]
 
 
 def _catalog_path(root: str) -> str:
     return f"{root.rstrip('/')}/_catalog"
 
 
+def _has_catalog(spark: SparkSession, root: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(_catalog_path(root))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """All complete versions' table rows (empty when nothing was published yet)."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(_catalog_path(root))
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not _has_catalog(spark, root):
         return spark.createDataFrame([], CATALOG_SCHEMA)
     return spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(root))
 
@@ -50,24 +68,25 @@ def publish(state: State, root: str, version: str, extra: dict[str, DataFrame] |
     """
     spark = state.users.sparkSession
     folder = f"{root.rstrip('/')}/{version}-{uuid.uuid4().hex[:12]}"
-    entries = []
+    entries, writes = [], []
     for name, df in state.tables().items():
         target = table_path(folder, name)
         known = None if full else state.origin.get(name)
         if known is None:
-            df.write.mode("errorifexists").parquet(target)
+            writes.append((df, target))
             paths = [target]
         elif state.deltas.get(name):
-            reduce(DataFrame.unionByName, state.deltas[name]).write.mode("errorifexists").parquet(target)
+            writes.append((reduce(DataFrame.unionByName, state.deltas[name]), target))
             paths = [*known, target]
         else:
             paths = list(known)
         entries.append((name, paths))
     for name, df in (extra or {}).items():
-        df.write.mode("errorifexists").parquet(table_path(folder, name))
+        writes.append((df, table_path(folder, name)))
         entries.append((name, [table_path(folder, name)]))
+    _at_once(spark, lambda write: write[0].write.mode("errorifexists").parquet(write[1]), writes)
     # Row counts come from the Parquet footers of the written files.
-    counts = [(name, paths, spark.read.parquet(*paths).count()) for name, paths in entries]
+    counts = _at_once(spark, lambda entry: (*entry, spark.read.parquet(*entry[1]).count()), entries)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = spark.createDataFrame([(version, n, c, folder, p, now) for n, p, c in counts], CATALOG_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(_catalog_path(root))
@@ -100,6 +119,8 @@ def version_paths(spark: SparkSession, root: str, version: str | None = None) ->
 
 def completed_versions(spark: SparkSession, root: str) -> set[str]:
     """Names of complete versions (one small row per version)."""
+    if not _has_catalog(spark, root):
+        return set()
     return {r["version"] for r in read_catalog(spark, root).select("version").distinct().collect()}
 
 

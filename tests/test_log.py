@@ -1,4 +1,5 @@
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,19 @@ def test_publish_writes_only_appended_rows(spark, odd):
     again = read_version(spark, root, "v1")
     for name, df in result.state.tables().items():
         assert catalog[name].rows == df.count() == getattr(again, name).count()
+
+
+def test_tables_are_written_at_the_same_time(spark):
+    from stockroom.operators.publish import _at_once
+
+    both = threading.Barrier(2, timeout=60)
+    spark.sparkContext.setLocalProperty("spark.job.description", "publish")
+
+    def job(n):
+        both.wait()
+        return n, spark.range(n).count(), spark.sparkContext.getLocalProperty("spark.job.description")
+
+    try:
+        assert _at_once(spark, job, [3, 5]) == [(3, 3, "publish"), (5, 5, "publish")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
