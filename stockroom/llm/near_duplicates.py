@@ -47,6 +47,8 @@ SIDE, BAND, VALUES = 8, 2, 256
 BLOCK = 1024
 #: A text counts as one more row of a block for each so many shingles.
 LONG = 2048
+#: Bytes of text that a task takes apart at a time; it needs some 80 times as much memory for them.
+PART = 1 << 19
 #: Pairs whose MinHash values agree less than asked for by this many standard deviations are not verified.
 DEVIATIONS = 5
 
@@ -65,7 +67,7 @@ def signatures(documents: DataFrame, shingle: int) -> DataFrame:
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 1, 1 << 21)):
+        for batch in (part for whole in batches for part in slices(whole, 1, PART)):
             sets = shingle_sets([t.as_py() or b"" for t in batch.column(1)], shingle)
             full = [i for i, s in enumerate(sets) if len(s)]
             values = np.zeros((len(sets), VALUES), np.uint32)
@@ -275,7 +277,7 @@ def _groups(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 1, 1 << 21)):
+        for batch in (part for whole in batches for part in slices(whole, 1, PART)):
             sets = shingle_sets([t.as_py() or b"" for t in batch.column(1)], shingle)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["id", "shingles"])

@@ -4,7 +4,9 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
 from stockroom.llm import fingerprints, line_dedup, mixing, near_duplicates, packing, quality_rules, resharding
-from stockroom.llm import tokens, toxicity, url_filter, warc
+from stockroom.llm import shingles, tokens, toxicity, url_filter, warc
 from stockroom.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,6 +136,18 @@ def test_pair_at_the_limit_with_few_equal_minhashes(spark):
     assert [r.component_id for r in near_duplicates.near_duplicate_groups(rows, 3, 80).collect()] == [1, 1]
 
 
+def test_signing_a_part_takes_little_memory():
+    whole = pa.record_batch({"doc_id": range(2000), "text": [sentence(k, 350).encode() for k in range(2000)]})
+    tracemalloc.start()
+    try:
+        for part in packing.slices(whole, 1, near_duplicates.PART):
+            sets = shingles.shingle_sets(part.column(1).to_pylist(), 5)
+            shingles.minhashes(sets, near_duplicates.VALUES)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_one_row_of_each_group_stays(spark):
     near, other = sentence(1, 200), sentence(2, 200)
     rows = [(7, near), (7, near), (3, near + " end"), (None, near), (None, other), (None, other), (9, sentence(3, 50)),
