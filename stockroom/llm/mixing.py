@@ -82,6 +82,11 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], budget: floa
     return sources.withColumn("target", F.least(limit, F.lit(level) * F.col("weight"))).drop("weight")
 
 
+def _turn(seed: int) -> Column:
+    """The place of a document in its source's fixed pseudo-random order."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mix_sources(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, budget: float = 1.5,
                 max_repeats: float = 2, seed: int = 7, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Decide how many words of each document the mix takes and when.
@@ -90,7 +95,7 @@ def mix_sources(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES,
     (position, words) for every use of the document, position being the training progress at its start.
     """
     sized = documents.select(*keep, "source", word_count(F.col("text")).alias("size"),
-                             F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"))
+                             _turn(seed).alias("_order"))
     with intermediate_tables() as kept:
         placed = materialize(running_sums(sized, ["source"], ["_order"], {"_end": F.col("size")}), "placed")
         kept.append(placed)
@@ -122,25 +127,40 @@ def _row_hash(documents: DataFrame) -> Column:
                         for f in documents.schema.fields])
 
 
-def training_order(documents: DataFrame, **options) -> DataFrame:
+def training_order(documents: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The mixed corpus itself: one row per use of a document, sorted by training position.
 
-    Every use holds the whole text, so a source exceeds its target by less than one document. The mix is decided on hashes of the rows; texts
-    only move to meet their uses and to be sorted. Equal rows are mixed one by one: one of them stands for all
-    and meets the uses of each.
+    Every use holds the whole text, so a source exceeds its target by less than one document. The mix is decided on
+    hashes of the rows, and its uses are cut into parts by position. Documents of a source are used in the order of
+    their hashes, so each part takes one range of them per pass. A text finds its parts by these few ranges and moves
+    once, to meet its uses and to be sorted there. Equal rows are mixed one by one: one of them stands for all and
+    meets the uses of each.
     """
     columns = documents.columns
-    marked = documents.withColumn("_row", _row_hash(documents))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = documents.withColumn("_row", _row_hash(documents)).withColumn("_turn", _turn(seed))
     with intermediate_tables() as kept:
-        mixed = materialize(mix_sources(marked, keep=("doc_id", "_row"), **options).select(
-            F.col("doc_id").alias("_id"), F.col("_row").alias("_mixed"), "uses"), "uses")
+        mixed = materialize(mix_sources(marked, seed=seed, keep=("doc_id", "_row", "_turn"), **options).select(
+            F.col("doc_id").alias("_id"), F.col("_row").alias("_mixed"), F.col("source").alias("_from"),
+            F.col("_turn").alias("_used_turn"), "uses"), "mixed")
         repeated = materialize(mixed.groupBy(F.col("_id").alias("_again_id"), F.col("_mixed").alias("_again"))
                                .agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"), "repeated")
-        kept.extend([mixed, repeated])
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_mixed"))
-    mixed_again = F.col("_id").eqNullSafe(F.col("_again_id")) & (F.col("_mixed") == F.col("_again"))
+        mixed_again = F.col("_id").eqNullSafe(F.col("_again_id")) & (F.col("_mixed") == F.col("_again"))
+        uses = mixed.join(repeated, mixed_again, "left").select(
+            "_id", "_mixed", "_from", "_used_turn", F.col("_again").isNotNull().alias("_shared"),
+            F.posexplode("uses").alias("_pass", "_use"))
+        # Written once, so that every reader sees the same parts.
+        uses = materialize(uses.repartitionByRange(parts, "_use.position").withColumn("_part", F.spark_partition_id()), "uses")
+        ranges = materialize(uses.groupBy("_from", F.col("_pass").alias("_in_pass"), F.col("_part").alias("_to")).agg(
+            F.min("_used_turn").alias("_first"), F.max("_used_turn").alias("_last")), "ranges")
+        kept.extend([repeated, uses, ranges])
     row_again = F.col("doc_id").eqNullSafe(F.col("_again_id")) & (F.col("_row") == F.col("_again"))
     stand_in = marked.join(repeated, row_again, "left_semi").dropDuplicates(["doc_id", "_row"])
-    used = (marked.join(mixed.join(repeated, mixed_again, "left_anti"), same)
-            .unionByName(stand_in.join(mixed, same)).withColumn("_use", F.explode("uses")))
-    return used.orderBy("_use.position", "doc_id").select(*columns)
+    texts = marked.withColumn("_stands", F.lit(False)).unionByName(stand_in.withColumn("_stands", F.lit(True)))
+    in_range = F.col("source").eqNullSafe(F.col("_from")) & F.col("_turn").between(F.col("_first"), F.col("_last"))
+    texts = texts.join(ranges, in_range).drop("_from", "_first", "_last", "_turn").repartitionById(parts, F.col("_to"))
+    # Both sides lie in their parts already, so this join and the sorting move nothing.
+    same = ((F.col("_to") == F.col("_part")) & (F.col("_in_pass") == F.col("_pass")) & (F.col("_row") == F.col("_mixed"))
+            & (F.col("_stands") == F.col("_shared")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    uses = uses.drop("_from", "_used_turn").repartitionById(parts, F.col("_part")).hint("shuffle_hash")
+    return texts.join(uses, same).sortWithinPartitions("_use.position", "doc_id").select(*columns)

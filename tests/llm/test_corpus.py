@@ -92,6 +92,24 @@ def test_training_order_holds_every_use(documents):
     assert rows[0].__fields__ == repeated.columns
 
 
+def test_training_order_moves_each_text_once(spark, capsys):
+    """Texts move to their place in the order and nowhere before, though their uses are too many to broadcast."""
+    many = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 256), "id")
+                                    .alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        order = mixing.training_order(many)
+        order.explain("formatted")
+        got = [r.doc_id for r in order.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moves = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[[^]]*\btext#", capsys.readouterr().out)
+    assert len(moves) == 1
+    uses = sorted((u.position, r.doc_id) for r in mixing.mix_sources(many).collect() for u in r.uses)
+    assert got == [doc_id for _, doc_id in uses]
+
+
 def test_near_duplicates(documents):
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents, 3, 85).collect()}
     assert [groups[i] for i in (0, 1, 2, 3, 4, 5, 6, 7, 8)] == [0, 1, 2, 3, 4, 4, 4, 4, 8]
