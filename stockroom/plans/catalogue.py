Find catalogue changes before ordering them: product_versions

Symptom: product_versions sorted every snapshot, with its texts, several times and spilled to disk on large tables.
Evidence: On 18.8 million snapshots with 2 GB of heap, removing copies and looking back by range spilled 6.9 GB to disk; a task held up to 537 MB.
Fix: Each product's snapshots are compared once, in slices of time for products with many, and only those where the entry changed are put in order over all tasks. Slices are smaller than before, also for stockout_periods.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1053 -> 557 s, shuffle 4.86 -> 0.97 GB, spill 1.11 -> 0.00 GB, read 1.02 -> 0.71 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 940 -> 105 MB; at 6 GB of input CPU 3908 -> 1148 s, shuffle 30.25 -> 5.83 GB, spill 11.31 -> 0.00 GB, read 7.66 -> 4.13 GB, longest task 51 -> 12 s, peak JVM execution memory of a task 1778 -> 352 MB; with hot keys, at 1 GB of input CPU 1206 -> 1073 s, shuffle 7.38 -> 4.61 GB, spill 0.48 -> 0.00 GB, read 2.36 -> 2.95 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1007 -> 638 MB.

@@ -2,7 +2,7 @@
 
 Snapshots of one product may share an instant; the larger snapshot_id is the later one. Looking
 back or ahead along a product's snapshots is left to ``operators.neighbours``, as one product has
-a tenth of them.
+a tenth of them. It gets only those at which something changed, found in slices of time before.
 """
 
 from __future__ import annotations
@@ -21,14 +21,43 @@ from stockroom.sources.tables import State
 
 _ENTRY = ("name", "description", "price", "barcode")
 #: Snapshots of a product that one task looks through, roughly.
-SLICE = 100_000
+SLICE = 20_000
+
+
+def _in_slices(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """Each snapshot's product, time and ``columns``, with the slice of time it falls in.
+
+    Products are dealt out whole, those with very many snapshots in slices of time, so no task gets all rows of one.
+    """
+    at = F.col("recorded_at").cast("double")
+    large = (snapshots.groupBy("product_id").agg(F.count("*").alias("n"), F.min(at).alias("start"), F.max(at).alias("end"))
+             .where(F.col("n") > SLICE).withColumn("width", F.greatest((F.col("end") - F.col("start")) * SLICE / F.col("n"), F.lit(1.0))))
+    # At most one product for each SLICE rows is that large.
+    return (snapshots.select("product_id", "recorded_at", *columns)
+            .join(F.broadcast(large.where("product_id is not null").select("product_id", "start", "width")), "product_id", "left")
+            .withColumn("slice", F.coalesce(F.floor((at - F.col("start")) / F.col("width")), F.lit(0))).drop("start", "width"))
+
+
+def _entry_turns(snapshots: DataFrame) -> DataFrame:
+    """A product's snapshots at which its entry changed, and a few more: the first of each slice.
+
+    Copies of a snapshot come right after it with the same entry, so they are left out as well.
+    """
+    # With a number of partitions given, Spark doesn't merge them into larger ones, which might not fit into memory.
+    n = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = _in_slices(snapshots.withColumn("entry", F.struct(*_ENTRY)), "snapshot_id", "entry").repartition(n, "product_id", "slice")
+    in_order = Window.partitionBy("product_id", "slice").orderBy("recorded_at", "snapshot_id")
+    return (rows.withColumn("earlier", F.lag("entry").over(in_order)).where(~F.col("entry").eqNullSafe(F.col("earlier")))
+            .select("snapshot_id", "recorded_at", "product_id", "entry.*"))
 
 
 def product_versions(snapshots: DataFrame) -> DataFrame:
     """The periods in which a product's name, description, price and barcode stayed the same."""
     entry = F.struct(*_ENTRY)
-    rows = snapshots.select("snapshot_id", "recorded_at", "product_id", *_ENTRY).dropDuplicates(["snapshot_id"])
-    compared = neighbours(rows, ["product_id"], ["recorded_at", "snapshot_id"], before={"earlier": entry})
+    # Written first, as ordering the turns by range takes a look at them before.
+    turns = materialize(_entry_turns(snapshots), "entry-turns")
+    compared = neighbours(turns, ["product_id"], ["recorded_at", "snapshot_id"], before={"earlier": entry})
+    discard(turns)
     starts = compared.where(~entry.eqNullSafe(F.col("earlier"))).drop("earlier")
     ended = neighbours(starts, ["product_id"], ["recorded_at", "snapshot_id"], after={"valid_to": F.col("recorded_at")})
     numbered = running_sums(ended, ["product_id"], ["recorded_at", "snapshot_id"], {"version": F.lit(1).cast("bigint")})
@@ -65,17 +94,8 @@ def _stock_moments(snapshots: DataFrame) -> DataFrame:
 
 
 def _stock_turns(snapshots: DataFrame) -> DataFrame:
-    """A product's moments at which it ran out of stock or got some again, and a few more: the first of each slice.
-
-    Products are dealt out whole, those with very many snapshots in slices of time, so no task gets all rows of one.
-    """
-    at = F.col("recorded_at").cast("double")
-    large = (snapshots.groupBy("product_id").agg(F.count("*").alias("n"), F.min(at).alias("start"), F.max(at).alias("end"))
-             .where(F.col("n") > SLICE).withColumn("width", F.greatest((F.col("end") - F.col("start")) * SLICE / F.col("n"), F.lit(1.0))))
-    # At most one product for each SLICE rows is that large.
-    rows = (snapshots.select("product_id", "recorded_at", "snapshot_id", "amount")
-            .join(F.broadcast(large.where("product_id is not null").select("product_id", "start", "width")), "product_id", "left")
-            .withColumn("slice", F.coalesce(F.floor((at - F.col("start")) / F.col("width")), F.lit(0))))
+    """A product's moments at which it ran out of stock or got some again, and a few more: the first of each slice."""
+    rows = _in_slices(snapshots, "snapshot_id", "amount")
     in_order = Window.partitionBy("product_id", "slice").orderBy("recorded_at", "snapshot_id")
     last = ~F.lead("recorded_at").over(in_order).eqNullSafe(F.col("recorded_at")) | F.lead(F.lit(True)).over(in_order).isNull()
     stock = F.when(F.col("snapshot_id").isNotNull(), F.col("amount"))

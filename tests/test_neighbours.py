@@ -105,3 +105,29 @@ def test_stockouts_are_found_in_slices_of_time(spark, monkeypatch):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
     # Only turns are put in order over all slices, not every moment.
     assert catalogue._stock_turns(snapshots).count() < len(moments) * 0.8
+
+
+def test_versions_are_found_in_slices_of_time(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "SLICE", 50)
+    draw = random.Random(5)
+    # Made-up snapshots: product 1 has most of them; some share an instant, some rows come twice, some values are null.
+    rows = [(i, draw.randint(0, 900) if i % 40 else None, draw.choice([1, 1, 1, 2, 3, None]), draw.choice("aaaaaaaaab"), None if i % 90 < 45 else "d",
+             7, "b") for i in range(1500)]
+    versions = {}
+    for _, at, product, *entry in sorted(rows, key=lambda r: (-1 if r[1] is None else r[1], r[0])):
+        own = versions.setdefault(product, [])
+        if not own or own[-1][0] != entry:
+            own.append((entry, at))
+    # A version ends when the next one with a known start begins.
+    expected = [[product, i, *entry, at, next((later for _, later in own[i:] if later is not None), None)]
+                for product, own in versions.items() for i, (entry, at) in enumerate(own, 1)]
+    ordered = []
+    monkeypatch.setattr(catalogue, "neighbours", lambda df, *a, **b: ordered.append(df.count()) or neighbours(df, *a, **b))
+    snapshots = spark.createDataFrame(rows + rows[::7], "snapshot_id long, at long, product_id long, name string, description string, "
+                                      "price int, barcode string").withColumn("recorded_at", F.timestamp_seconds("at"))
+    got = catalogue.product_versions(snapshots.drop("at")).withColumn("valid_from", F.unix_seconds("valid_from")).withColumn(
+        "valid_to", F.unix_seconds("valid_to"))
+    assert sorted(map(str, map(list, got.collect()))) == sorted(map(str, expected))
+    assert catalogue.product_versions(snapshots.drop("at").limit(0)).collect() == []
+    # Only turns are put in order over all slices, not every snapshot.
+    assert 0 < max(ordered) < len(rows) * 0.8
