Join the products last: dispatch_lines_report

Symptom: dispatch_lines_report shuffled far more than it reads.
Evidence: Lines met their products first, so name, description and barcode were shuffled again with every line on the way to the dispatches: 56 of 81 MB on 1.4 million lines.
Fix: Lines meet their dispatches first and products last. Each text is now shuffled once per product. products_by_dispatch uses the same join.
Effect: at 1 GB of input CPU 242 -> 186 s, shuffle 1.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 445 -> 202 MB; at 6 GB of input CPU 720 -> 532 s, shuffle 6.44 -> 2.79 GB, spill 0.07 -> 0.10 GB, read 0.59 -> 0.59 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 639 -> 706 MB; with hot keys, at 1 GB of input CPU 236 -> 213 s, shuffle 0.88 -> 0.42 GB, spill 0.06 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 839 -> 302 MB.

@@ -83,8 +83,9 @@ def _dispatch_lines(state: State) -> DataFrame:
                                      F.col("description").alias("product_description"),
                                      F.col("barcode").alias("product_barcode"))
     dispatch = state.dispatch.select(F.col("id").alias("dispatch_id"), "customer_id")
-    return (state.product_dispatch.join(products, "product_id", "inner")
-            .join(dispatch, "dispatch_id", "inner"))
+    # Products come last, so that their texts are not shuffled with every line.
+    return (state.product_dispatch.join(dispatch, "dispatch_id", "inner")
+            .join(products, "product_id", "inner"))
 
 
 def products_by_dispatch(state: State, dispatch_id: int) -> DataFrame:
