Give texts their slot without a shuffle: op6_resharding

Symptom: op6_resharding shuffled more than twice its input.
Evidence: Every text was shuffled to a join that told its slot, those of changed shards once more to be written in order: 1162 MB written and 1735 MB read on 510 MB of input.
Fix: In tables numbered by file and row, a row's key and slot differ by one number per block. These few numbers go to the texts by broadcast, at most one for each old and new shard. Keys with gaps still use the join.
Effect: at 0.6 GB of input CPU 306 -> 291 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 990 -> 768 s, shuffle 14.21 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 24.53 -> 30.58 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 102 MB; with hot keys, at 0.6 GB of input CPU 268 -> 265 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stockroom.operators.prefix import positions, running_sums
 from stockroom.session import discard, materialize, scratch_path
@@ -107,6 +108,20 @@ def blocks_to_send(old: Sequence[int], capacity: Sequence[int]) -> list[tuple[in
     return cuts
 
 
+def _runs_of_keys(slots: DataFrame) -> DataFrame | None:
+    """The first and last key of each block and what to add to a key to get its slot; None if keys have gaps.
+
+    Rows numbered by their place in a file have none. Their texts then need no shuffle to meet their slots.
+    """
+    if not isinstance(slots.schema["_key"].dataType, IntegralType):
+        return None
+    shift = F.col("slot") - F.col("_key")
+    runs = slots.groupBy("_old", "shard").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"),
+                                              F.min(shift).alias("_shift"), F.max(shift).alias("_most"))
+    found = runs.collect()  # one row for each block
+    return slots.sparkSession.createDataFrame(found, runs.schema) if all(r["_shift"] == r["_most"] for r in found) else None
+
+
 def reshard(documents: DataFrame, old_shard: str, row_key: str, shards: int, tolerance: float = 0.01) -> DataFrame:
     """Deal documents to new shards of near equal bytes and write the shards that change.
 
@@ -126,9 +141,16 @@ def reshard(documents: DataFrame, old_shard: str, row_key: str, shards: int, tol
     dealt = (placed.join(F.broadcast(blocks), "_old")  # at most old + new shards blocks
              .where((middle >= F.col("_from")) & (middle < F.col("_to"))).select("_key", "_old", "size", "shard"))
     slotted = materialize(positions(dealt, ["_key"], "slot", keys=["shard"]), "slots")
+    slots = slotted.withColumn("slot", F.col("slot") - 1)
     own = [c for c in documents.columns if c not in ("size", "shard", "slot", "moved")]
-    result = (documents.select(*own).join(slotted.withColumn("slot", F.col("slot") - 1), F.col(row_key) == F.col("_key"))
-              .withColumn("moved", F.col("_old") != F.col("shard")).drop("_key", "_old"))
+    runs = _runs_of_keys(slots)
+    if runs is None:
+        result = documents.select(*own).join(slots, F.col(row_key) == F.col("_key"))
+    else:
+        inside = (F.col(old_shard) == F.col("_old")) & F.col(row_key).between(F.col("_first"), F.col("_last"))
+        result = (documents.select(*own).join(F.broadcast(runs), inside)  # at most old + new shards runs
+                  .select(*own, "_old", size.alias("size"), "shard", (F.col(row_key) + F.col("_shift")).alias("slot")))
+    result = result.withColumn("moved", F.col("_old") != F.col("shard")).drop("_key", "_old")
     discard(placed)
     if not changed:
         return result

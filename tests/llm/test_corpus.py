@@ -212,6 +212,29 @@ def test_resharding_keeps_every_row_of_a_partitioned_table(spark, tmp_path):
     assert sum(sizes) == sum(len(r[1] or "") + 1 for r in rows) and max(sizes) - min(sizes) < 1000
 
 
+@pytest.mark.parametrize("step", [1, 3])
+def test_texts_that_stay_are_not_shuffled(spark, capsys, step):
+    """Old shards 0 and 1 have the right size already; keys with gaps give the same shards."""
+    counts = [100, 100, 150, 50]
+    # Made-up rows: some texts are null, doc_ids repeat.
+    rows = [(i % 7, None if i % 50 == 9 else "x" * 39, shard, (shard << 20) + i * step) for shard, n in enumerate(counts) for i in range(n)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, old int, key long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        resharded = resharding.reshard(documents, "old", "key", 4, tolerance=0.05)
+        resharded.explain()
+        got = resharded.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted((r.key, r.doc_id, str(r.text), r.old) for r in got) == sorted((k, d, str(t), o) for d, t, o, k in rows)
+    shards = [sorted((r for r in got if r.shard == k), key=lambda r: r.key) for k in range(4)]
+    assert all([r.slot for r in own] == list(range(len(own))) for own in shards)
+    assert all(r.size == len(r.text or "") + 1 and r.moved == (r.old != r.shard) for r in got)
+    assert {r.old for r in got if r.moved} == {2} and {r.shard for r in got if r.moved} == {3}
+    assert ("Exchange hashpartitioning(key" in capsys.readouterr().out) == (step > 1)
+
+
 def test_shared_lines_stay_in_one_document(documents, texts):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents).collect()}
     assert [got[i].n_dropped for i in range(9, 14)] == [2, 2, 2, 2, 0]
