@@ -20,8 +20,8 @@ from stockroom.session import discard, materialize
 from stockroom.sources.tables import State
 
 _ENTRY = ("name", "description", "price", "barcode")
-#: Snapshots of a product that one task looks through, roughly.
-SLICE = 20_000
+#: Snapshots of a product in one slice of time, on average. It is small, as busy times have many more than others.
+SLICE = 1_000
 
 
 def _in_slices(snapshots: DataFrame, *columns: str) -> DataFrame:
@@ -31,8 +31,8 @@ def _in_slices(snapshots: DataFrame, *columns: str) -> DataFrame:
     """
     at = F.col("recorded_at").cast("double")
     large = (snapshots.groupBy("product_id").agg(F.count("*").alias("n"), F.min(at).alias("start"), F.max(at).alias("end"))
-             .where(F.col("n") > SLICE).withColumn("width", F.greatest((F.col("end") - F.col("start")) * SLICE / F.col("n"), F.lit(1.0))))
-    # At most one product for each SLICE rows is that large.
+             .where(F.col("n") > 10 * SLICE).withColumn("width", F.greatest((F.col("end") - F.col("start")) * SLICE / F.col("n"), F.lit(1.0))))
+    # At most one product for each 10 * SLICE rows is that large.
     return (snapshots.select("product_id", "recorded_at", *columns)
             .join(F.broadcast(large.where("product_id is not null").select("product_id", "start", "width")), "product_id", "left")
             .withColumn("slice", F.coalesce(F.floor((at - F.col("start")) / F.col("width")), F.lit(0))).drop("start", "width"))

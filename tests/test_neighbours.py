@@ -108,7 +108,7 @@ def test_stockouts_are_found_in_slices_of_time(spark, monkeypatch):
 
 
 def test_versions_are_found_in_slices_of_time(spark, monkeypatch):
-    monkeypatch.setattr(catalogue, "SLICE", 50)
+    monkeypatch.setattr(catalogue, "SLICE", 10)
     draw = random.Random(5)
     # Made-up snapshots: product 1 has most of them; some share an instant, some rows come twice, some values are null.
     rows = [(i, draw.randint(0, 900) if i % 40 else None, draw.choice([1, 1, 1, 2, 3, None]), draw.choice("aaaaaaaaab"), None if i % 90 < 45 else "d",
@@ -131,3 +131,11 @@ def test_versions_are_found_in_slices_of_time(spark, monkeypatch):
     assert catalogue.product_versions(snapshots.drop("at").limit(0)).collect() == []
     # Only turns are put in order over all slices, not every snapshot.
     assert 0 < max(ordered) < len(rows) * 0.8
+
+
+def test_slices_stay_small_in_busy_times(spark):
+    # Made-up snapshots: product 1 has nine tenths of its snapshots in the last tenth of its time.
+    at = F.when(F.col("id") < 10_000, F.col("id") * 90).otherwise(F.lit(900_000) + (F.col("id") - 10_000) / 0.9)
+    rows = spark.range(100_000).select(F.lit(1).cast("bigint").alias("product_id"), F.timestamp_seconds(at).alias("recorded_at"))
+    sizes = [r["count"] for r in catalogue._in_slices(rows).groupBy("slice").count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
